@@ -45,6 +45,14 @@ def _mean_scalars(source: DataFrame, columns: Mapping[str, Column]) -> dict[str,
     return {name: means.select(f"mean_{name.lower()}").scalar() for name in columns}
 
 
+def v1_filled(df: DataFrame, mean_source: DataFrame | None = None) -> dict[str, Column]:
+    """The four v1 features of ``df`` as filled columns (null/NaN -> mean)."""
+    features = v1_numeric_columns(df)
+    source = df if mean_source is None else mean_source
+    means = _mean_scalars(source, v1_numeric_columns(source))
+    return {name: F.coalesce(expr, means[name]) for name, expr in features.items()}
+
+
 def impute_with_means(
     df: DataFrame,
     keep: list[str],
