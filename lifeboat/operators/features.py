@@ -56,20 +56,29 @@ def label_projection(df: DataFrame) -> DataFrame:
     return df.select(F.col("PassengerId").alias("id"), F.col("Survived").alias("label"))
 
 
-def feature_table(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def feature_table(df: DataFrame, carry: Sequence[str] = (), mean_by: str | None = None) -> DataFrame:
     """Raw passenger rows -> the 14-column v2 feature table, one row per input row.
 
     ``pclass``, ``sibsp``, ``parch`` and ``fare`` turn null into 0.0; the age
     fill is the v2 one (``sentinel_mean_fill``), whose mean belongs to this
     input only. ``carry`` names input columns to pass through unchanged after
-    the features (a label, a file name).
+    the features (a label, a file name). With ``mean_by`` the age mean is
+    taken per value of that column (each landed file its own batch) through
+    a grouped aggregate joined back on it, instead of over the whole input.
     """
     family = family_size("SibSp", "Parch")
+    if mean_by is None:
+        age = sentinel_mean_fill(F.col("Age"), df)
+    else:
+        zero_filled = F.coalesce(F.col("Age").cast("double"), F.lit(0.0))
+        means = df.groupBy(mean_by).agg(F.avg(zero_filled).alias("__age_mean"))
+        df = df.join(means, on=mean_by, how="left")
+        age = F.when(zero_filled == F.lit(0.0), F.col("__age_mean")).otherwise(zero_filled)
     return df.select(
         F.col("PassengerId").alias("id"),
         fill_constant("Pclass").alias("pclass"),
         sex_code_v2("Sex").alias("sex"),
-        sentinel_mean_fill(F.col("Age"), df).alias("age"),
+        age.alias("age"),
         fill_constant("SibSp").alias("sibsp"),
         fill_constant("Parch").alias("parch"),
         fill_constant("Fare").alias("fare"),

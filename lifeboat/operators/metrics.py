@@ -67,7 +67,11 @@ def weighted_pairs(
 
 def confusion_by_run(scored: DataFrame, train: DataFrame) -> DataFrame:
     """Per run: total pairs, correct pairs and the confusion counts (class 1 positive)."""
-    p = weighted_pairs(scored, train)
+    return confusion_aggregate(weighted_pairs(scored, train))
+
+
+def confusion_aggregate(p: DataFrame) -> DataFrame:
+    """Confusion counts per run from weighted pairs; also valid as a streaming aggregate."""
     s, y, w = F.col("score"), F.col("label"), F.col("w")
     one, zero = F.lit(1.0), F.lit(0.0)
     return p.groupBy("run_id").agg(
