@@ -38,9 +38,9 @@ def training_rows(raw: DataFrame, with_v1: bool = False, carry: Sequence[str] =
     return rows.withColumn("side", key_hash_side(F.col("id")))
 
 
-def train_side(rows: DataFrame) -> DataFrame:
+def fitting_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("side") == F.lit(TRAIN))
 
 
-def test_side(rows: DataFrame) -> DataFrame:
+def holdout_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("side") == F.lit(TEST))

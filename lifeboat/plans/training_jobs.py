@@ -27,7 +27,7 @@ from lifeboat.models.tuning import best_params, fit_recipe, grid_rows, release,
 from lifeboat.operators.features import feature_table
 from lifeboat.operators.metrics import binary_report
 from lifeboat.operators.profile import sex_rule
-from lifeboat.plans.training_data import V1_PREFIX, test_side, train_side, training_rows
+from lifeboat.plans.training_data import V1_PREFIX, holdout_rows, fitting_rows, training_rows
 from lifeboat.session import work_dir
 from lifeboat.sources.csv_sink import read_submission, write_submission
 from lifeboat.sources.tables import passenger_score, passenger_train
@@ -68,9 +68,9 @@ def train_and_evaluate_rows(
     rows = stable(training_rows(raw))
     try:
         counts = side_counts(rows)
-        model = fit_recipe(recipe, train_side(rows), parallelism)
+        model = fit_recipe(recipe, fitting_rows(rows), parallelism)
         save_model(model, model_path)
-        metrics = holdout_metrics(model.transform(test_side(rows)), recipe.prediction_col)
+        metrics = holdout_metrics(model.transform(holdout_rows(rows)), recipe.prediction_col)
     finally:
         release(rows)
     return model, _report_row(recipe.name, counts.get("train", 0), metrics)
@@ -128,7 +128,7 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
     rows = stable(training_rows(raw))
     try:
         counts = side_counts(rows)
-        train, test = train_side(rows), test_side(rows)
+        train, test = fitting_rows(rows), holdout_rows(rows)
         base, grid = {}, []
         for r in R.BASE_RECIPES:
             model = fit_recipe(r, train, parallelism, always_tune=True)
@@ -182,7 +182,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stacked_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stack's output for each distinct vote triple among the training rows."""
     run = stack_for(spark, tables_dir)
-    train = train_side(training_rows(passenger_train(spark, tables_dir)))
+    train = fitting_rows(training_rows(passenger_train(spark, tables_dir)))
     scored = run.stack.transform(train)
     votes = [F.col(f"{name}-prediction") for name in ("MLP", "GBT", "Logistic")]
     return scored.groupBy(
@@ -244,7 +244,7 @@ def compare_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         counts = side_counts(rows)
         n_train = counts.get("train", 0)
-        train, test = train_side(rows), test_side(rows)
+        train, test = fitting_rows(rows), holdout_rows(rows)
         v1_cols = [V1_PREFIX + c for c in ("Pclass", "Sex", "Age", "Fare")]
         glm = fit_glm(train, features=v1_cols, label="label")
         glm_pred = (F.col(PROBABILITY_COL) > F.lit(0.5)).cast("double")
@@ -280,7 +280,7 @@ def score_features(model: PipelineModel, raw: DataFrame, prediction_col: str) ->
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic-recipe predictions for every hold-out row."""
     model = load_model(trained_model_path(spark, tables_dir, "Logistic"))
-    test = test_side(training_rows(passenger_train(spark, tables_dir)))
+    test = holdout_rows(training_rows(passenger_train(spark, tables_dir)))
     scored = model.transform(test)
     return scored.select("id", "label", F.col(R.LOGISTIC.prediction_col).alias("prediction"))
 
