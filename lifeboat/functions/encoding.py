@@ -50,6 +50,16 @@ def port_code(c: Column | str) -> Column:
     return encode(c, presets.PORT_CODES, presets.PORT_DEFAULT)
 
 
+def literal_map(mapping: Mapping) -> Column:
+    """A constant ``map`` column; Catalyst folds it into the plan once."""
+    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+
+
+def lookup(c: Column | str, mapping: Mapping, default) -> Column:
+    """``mapping[c]``, or ``default`` when absent or null; ``c`` is evaluated once."""
+    return F.coalesce(F.try_element_at(literal_map(mapping), _col(c)), F.lit(default))
+
+
 def title_code(group: Column | str) -> Column:
     """Numeric code of a title group; unknown groups get 0.0."""
-    return encode(group, presets.TITLE_CODES, presets.TITLE_CODE_DEFAULT)
+    return lookup(group, presets.TITLE_CODES, presets.TITLE_CODE_DEFAULT)

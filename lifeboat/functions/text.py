@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lifeboat import presets
-from lifeboat.functions.encoding import _col, title_code
+from lifeboat.functions.encoding import _col, literal_map, lookup
 
 
 def title_extract(name: Column | str) -> Column:
@@ -21,19 +21,30 @@ def title_extract(name: Column | str) -> Column:
     return F.coalesce(F.nullif(F.lower(raw), F.lit("")), F.lit(presets.TITLE_MISSING))
 
 
+# Extracted title -> group, from the group lists.
+GROUP_OF_TITLE = {title: group for group, members in presets.TITLE_GROUPS.items() for title in members}
+
+# Extracted title -> code in one step: the title's group (or the title itself
+# when it is in no group) looked up in the group codes.
+CODE_OF_TITLE = {
+    title: presets.TITLE_CODES.get(GROUP_OF_TITLE.get(title, title), presets.TITLE_CODE_DEFAULT)
+    for title in set(GROUP_OF_TITLE) | set(presets.TITLE_CODES)
+}
+
+
 def title_normalize(title: Column | str) -> Column:
     """Fold extracted titles into groups; titles in no group stay as they are."""
     title = _col(title)
-    expr = None
-    for group, members in presets.TITLE_GROUPS.items():
-        cond = title.isin(*members)
-        expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
-    return expr.otherwise(title)
+    return F.coalesce(F.try_element_at(literal_map(GROUP_OF_TITLE), title), title)
 
 
 def title_feature(name: Column | str) -> Column:
-    """Name -> title -> group -> numeric code, the v2 ``title`` feature."""
-    return title_code(title_normalize(title_extract(name)))
+    """Name -> title -> group -> numeric code, the v2 ``title`` feature.
+
+    One map lookup on the extracted title, so the regular expression runs
+    once per row.
+    """
+    return lookup(title_extract(name), CODE_OF_TITLE, presets.TITLE_CODE_DEFAULT)
 
 
 def token_count(cabin: Column | str) -> Column:

@@ -125,18 +125,31 @@ def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     records = assemble_records(lines)
     headers = file_headers(records, sep)
     data = records.filter((F.col("line_no") != F.lit(1)) & (F.col("record") != F.lit("")))
-    # Parse once in its own projection; the array of fields is built from the
-    # parsed struct in the next one, so the parser runs once per record.
-    parsed = data.join(headers, on="file_name", how="inner").select(
+    # The parse result comes out of a generator (``inline`` of a one-element
+    # array). Filters on fields derived from it cannot be pushed below a
+    # generator, so Catalyst never inlines the parser into each field
+    # reference: the parser runs exactly once per record.
+    joined = data.join(headers, on="file_name", how="inner")
+    parsed = joined.select(
         "file_name",
         "line_no",
         "header",
-        F.size("header").alias("n_header"),
-        parse_fields(F.col("record"), sep).alias("parsed"),
-        field_count(F.col("record"), sep).alias("n_fields"),
+        F.inline(
+            F.array(
+                F.struct(
+                    parse_fields(F.col("record"), sep).alias("parsed"),
+                    field_count(F.col("record"), sep).alias("n_fields"),
+                )
+            )
+        ),
     )
     return parsed.select(
-        "file_name", "line_no", "header", "n_header", fields_array(F.col("parsed")).alias("fields"), "n_fields"
+        "file_name",
+        "line_no",
+        "header",
+        F.size("header").alias("n_header"),
+        fields_array(F.col("parsed")).alias("fields"),
+        "n_fields",
     )
 
 
