@@ -64,3 +64,15 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     root = tables_dir(folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+from lifeboat.plans import audits
+
+AUDIT_CASES = [(audits.resent_files, audits.RESENT_FILES_SQL), (audits.run_summary, audits.RUN_SUMMARY_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", AUDIT_CASES, ids=[c[0].__name__ for c in AUDIT_CASES])
+def test_audits_match_sql(spark, job, sql, folder):
+    root = tables_dir(folder)
+    assert_same_rows(job(spark, root), sql, root)
