@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lifeboat import presets
 from lifeboat.functions import threshold_classify
 from lifeboat.models.glm import LOG_ODDS_COL, PROBABILITY_COL, coefficients, fit_glm
+from lifeboat.models.tuning import release, stable
 from lifeboat.operators.impute import impute_mean, impute_with_means
 from lifeboat.session import work_dir
 from lifeboat.sources.csv_sink import read_submission, write_submission
@@ -29,7 +30,12 @@ def glm_training_rows(raw: DataFrame) -> DataFrame:
 
 
 def fitted_glm(raw: DataFrame) -> PipelineModel:
-    return fit_glm(glm_training_rows(raw))
+    """Fit on checkpointed, cached training rows: each IRLS iteration is a full pass."""
+    rows = stable(glm_training_rows(raw))
+    try:
+        return fit_glm(rows)
+    finally:
+        release(rows)
 
 
 def glm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
