@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from lifeboat.functions import truncate_to_int
 from lifeboat.operators.profile import sex_rule_predictions as _sex_rule
 from lifeboat.session import work_dir
 from lifeboat.sources.csv_sink import read_submission, write_submission
-from lifeboat.sources.tables import passenger_score, scored_rows
+from lifeboat.sources.tables import input_key, passenger_score, scored_rows
 
 SINK_RUN = "run-0214-gbt-a"
 
@@ -24,14 +22,14 @@ def run_submission(scored: DataFrame, run_id: str) -> DataFrame:
 
 def prediction_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one run's submission as a single headed CSV file and read it back."""
-    out = work_dir(spark, "exports", "runs", uuid.uuid4().hex)
+    out = work_dir(spark, "exports", input_key(spark, tables_dir, "scored_rows"), SINK_RUN)
     write_submission(run_submission(scored_rows(spark, tables_dir), SINK_RUN), out, single_file=True)
     return read_submission(spark, out)
 
 
 def sex_rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sample submission (female -> 1) for the unlabelled passengers; read it back."""
-    out = work_dir(spark, "exports", "sex_rule", uuid.uuid4().hex)
+    out = work_dir(spark, "exports", input_key(spark, tables_dir, "passenger_score"), "sex_rule")
     write_submission(_sex_rule(passenger_score(spark, tables_dir)), out)
     return read_submission(spark, out)
 

@@ -9,8 +9,6 @@ probability of about 0.6225), as the v1 job does; both are kept.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from lifeboat.models.tuning import release, stable
 from lifeboat.operators.impute import impute_mean, impute_with_means
 from lifeboat.session import work_dir
 from lifeboat.sources.csv_sink import read_submission, write_submission
-from lifeboat.sources.tables import passenger_score, passenger_train
+from lifeboat.sources.tables import input_key, passenger_score, passenger_train
 
 
 def glm_training_rows(raw: DataFrame) -> DataFrame:
@@ -82,6 +80,6 @@ def run_glm_baseline(train: DataFrame, score: DataFrame, out_dir: str) -> tuple[
 
 def glm_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole v1 job; returns the written submission rows."""
-    out = work_dir(spark, "exports", "glm", uuid.uuid4().hex)
+    out = work_dir(spark, "exports", input_key(spark, tables_dir, "passenger_train", "passenger_score"), "GLM")
     _, path = run_glm_baseline(passenger_train(spark, tables_dir), passenger_score(spark, tables_dir), out)
     return read_submission(spark, path)

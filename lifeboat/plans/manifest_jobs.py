@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from lifeboat.operators import impute
 from lifeboat.session import work_dir
 from lifeboat.sources import manifests as mf
-from lifeboat.sources.tables import manifest_lines
+from lifeboat.sources.tables import input_key, manifest_lines
 
 GOOD = "good"
 QUARANTINED = "quarantined"
@@ -84,7 +83,7 @@ def read_good_records(spark: SparkSession, good_path: str) -> DataFrame:
 
 def csv_ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed file into a good table and a quarantine table; return the good one."""
-    out = work_dir(spark, "manifest_ingest", uuid.uuid4().hex)
+    out = work_dir(spark, "manifest_ingest", input_key(spark, tables_dir, "manifest_csv"))
     good, _ = ingest_manifests(manifest_lines(spark, tables_dir), out)
     return read_good_records(spark, good)
 

@@ -9,7 +9,6 @@ report tables.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from dataclasses import dataclass
 
@@ -30,7 +29,7 @@ from lifeboat.operators.profile import sex_rule
 from lifeboat.plans.training_data import V1_PREFIX, holdout_rows, fitting_rows, training_rows
 from lifeboat.session import work_dir
 from lifeboat.sources.csv_sink import read_submission, write_submission
-from lifeboat.sources.tables import passenger_score, passenger_train
+from lifeboat.sources.tables import input_key, passenger_score, passenger_train
 
 REPORT_SCHEMA = (
     "recipe string, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double"
@@ -86,8 +85,7 @@ def train_and_evaluate(
 
 
 def _input_key(spark: SparkSession, tables_dir: str) -> str:
-    files = sorted(spark.read.parquet(os.path.join(tables_dir, "passenger_train.parquet")).inputFiles())
-    return hashlib.sha1("\n".join([os.path.abspath(tables_dir), *files]).encode()).hexdigest()[:16]
+    return input_key(spark, tables_dir, "passenger_train")
 
 
 def trained_model_path(spark: SparkSession, tables_dir: str, recipe: str = "Logistic") -> str:

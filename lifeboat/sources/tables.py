@@ -6,6 +6,7 @@ and filter pushdown against the parquet footer without an inference pass.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +38,16 @@ def manifest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scored_rows")
+
+
+def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A short stable key for the files behind tables ``names`` of ``tables_dir``.
+
+    Outputs derived from these tables are stored under this key, so a rerun
+    on the same input replaces them and a different input never reuses them.
+    """
+    files: list[str] = []
+    for name in names:
+        files += sorted(spark.read.parquet(table_path(tables_dir, name)).inputFiles())
+    text = "\n".join([os.path.abspath(tables_dir), *names, *files])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
