@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +14,16 @@ from lifeboat.sources import manifests as mf
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse and validate one micro-batch of whole files into ``out_dir/batch_id=<id>``."""
-    ingest_manifests(batch, os.path.join(out_dir, f"batch_id={batch_id}"))
+    """Parse and validate one micro-batch of whole files into ``out_dir/batch_id=<id>``.
+
+    The batch is read several times (quote pairing, file ends, the lines
+    themselves), so it is cached for the duration of the batch.
+    """
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest_manifests(batch, os.path.join(out_dir, f"batch_id={batch_id}"))
+    finally:
+        batch.unpersist()
 
 
 def start_manifest_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,14 @@ def score_files(lines: DataFrame, model: PipelineModel, prediction_col: str) ->
 
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, prediction_col: str, out_dir: str) -> None:
-    rows = score_files(batch, model, prediction_col)
-    rows.write.mode("overwrite").partitionBy("file_name").options(**CSV_OPTIONS).csv(
-        os.path.join(out_dir, f"batch_id={batch_id}")
-    )
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = score_files(batch, model, prediction_col)
+        rows.write.mode("overwrite").partitionBy("file_name").options(**CSV_OPTIONS).csv(
+            os.path.join(out_dir, f"batch_id={batch_id}")
+        )
+    finally:
+        batch.unpersist()
 
 
 def start_manifest_scoring(
