@@ -11,11 +11,12 @@ directly, saving a full fit.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from lifeboat.models.recipes import Recipe
+from lifeboat.models.recipes import Recipe, recipe
 from lifeboat.session import work_dir
 
 
@@ -45,6 +46,25 @@ def fit_recipe(recipe: Recipe, rows: DataFrame, parallelism: int = 4, always_tun
     return recipe.pipeline(parallelism).fit(rows)
 
 
+def multi_recipe_pipeline(names: list[str], parallelism: int = 4) -> Pipeline:
+    """Several named recipes in one pipeline, fitted in order on one table.
+
+    Each recipe assembles its own vector and writes its own columns; a final
+    ``SQLTransformer`` copies the last recipe's prediction to ``prediction``.
+    An unknown name raises before anything is fitted.
+    """
+    chosen = [recipe(n) for n in names]
+    if not chosen:
+        raise ValueError("no recipe named")
+    stages = []
+    for r in chosen:
+        grid = r.grid(r.estimator())
+        stages += [r.assembler(), r.estimator().copy(grid[0]) if len(grid) == 1 else r.tuner(parallelism)]
+    last = chosen[-1].prediction_col
+    stages.append(SQLTransformer(statement=f"SELECT *, `{last}` AS prediction FROM __THIS__"))
+    return Pipeline(stages=stages)
+
+
 def format_value(v) -> str:
     if isinstance(v, bool):
         return "true" if v else "false"

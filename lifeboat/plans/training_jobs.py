@@ -22,7 +22,7 @@ from lifeboat.models import recipes as R
 from lifeboat.models.glm import PROBABILITY_COL, fit_glm
 from lifeboat.models.stacking import fit_stack, meta_model
 from lifeboat.models.storage import load_model, save_model
-from lifeboat.models.tuning import best_params, fit_recipe, grid_rows, release, stable
+from lifeboat.models.tuning import best_params, fit_recipe, grid_rows, multi_recipe_pipeline, release, stable
 from lifeboat.operators.features import feature_table
 from lifeboat.operators.metrics import binary_report
 from lifeboat.operators.profile import sex_rule
@@ -265,6 +265,27 @@ def compare_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.withColumn("accuracy_rank", rank.cast("int"))
 
 
+MULTI_RECIPES = ["GBT", "Logistic"]
+
+
+def multi_model_fit(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Fit several recipes as one pipeline on the train side; score the hold-out rows.
+
+    One row per hold-out row: key, label, each recipe's prediction and
+    ``prediction`` (the last recipe's).
+    """
+    names = names or MULTI_RECIPES
+    pipeline = multi_recipe_pipeline(names)
+    rows = stable(training_rows(passenger_train(spark, tables_dir)))
+    try:
+        model = pipeline.fit(fitting_rows(rows))
+    finally:
+        release(rows)
+    scored = model.transform(holdout_rows(training_rows(passenger_train(spark, tables_dir))))
+    cols = [F.col(R.recipe(n).prediction_col).alias(f"{n.lower()}_prediction") for n in names]
+    return scored.select("id", "label", *cols, "prediction")
+
+
 # --------------------------------------------------------------------------
 # Scoring with saved models
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lifeboat.models import recipes as R
 from lifeboat.models.glm import LOG_ODDS_COL, PROBABILITY_COL, coefficients, fit_glm
 from lifeboat.models.storage import load_model
-from lifeboat.models.tuning import best_params, fit_recipe, format_value, point_label
+from lifeboat.models.tuning import best_params, fit_recipe, format_value, multi_recipe_pipeline, point_label
 from lifeboat.operators.split import key_hash_side, random_split
 from lifeboat.plans import glm_jobs, training_jobs
 from lifeboat.plans.training_data import holdout_rows, fitting_rows, training_rows
@@ -136,3 +136,13 @@ def test_stack_laws(raw, tmp_path, spark):
     assert per_vote.count() <= 8 and per_vote.filter("k > 1").count() == 0
     gbt = best_params(run.base["GBT"])
     assert gbt.getNumTrees == 100 and max(t.depth for t in gbt.trees) <= 3
+
+
+def test_multi_recipe_pipeline(raw):
+    with pytest.raises(ValueError):
+        multi_recipe_pipeline(["Logistic", "Forest"])
+    rows = fitting_rows(training_rows(raw)).cache()
+    scored = multi_recipe_pipeline(["MLP", "Logistic"], parallelism=8).fit(rows).transform(rows)
+    assert scored.filter(F.col("prediction") != F.col(R.LOGISTIC.prediction_col)).count() == 0
+    assert {R.MLP.prediction_col, R.LOGISTIC.prediction_col} <= set(scored.columns)
+    assert scored.count() == rows.count()
