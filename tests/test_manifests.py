@@ -114,3 +114,27 @@ def test_impute_per_file_uses_each_files_own_means(spark):
         for r in manifest_jobs.impute_per_file(spark, root).collect()
     }
     assert got == want
+
+
+def test_scan_columns_keeps_order_and_na(spark):
+    root = tables_dir("sf0.001")
+    cols = ["Survived", "Pclass", "Sex", "Age", "Fare"]
+    want = []
+    for f, _, h, fs in csv_oracle.records(os.path.join(root, "manifest_csv.parquet")):
+        if "manifest_train_" not in f:
+            continue
+        t = csv_oracle.typed(h, fs)
+        if "Sex" in h and h.index("Sex") < len(fs) and fs[h.index("Sex")] == "NA":
+            t["Sex"] = None
+        want.append({c: t[c] for c in cols})
+    got = manifest_jobs.scan_columns(spark.read.parquet(os.path.join(root, "manifest_csv.parquet")), cols)
+    assert got.columns == cols
+    assert _rows([r.asDict() for r in got.collect()], cols) == _rows(want, cols)
+
+
+def test_na_text_is_missing(spark):
+    # Made-up lines for the test.
+    rows = [("manifest_train_9.csv", 1, "Survived,Pclass,Sex,Age,Fare"), ("manifest_train_9.csv", 2, "1,NA,NA,NA,3.5")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    r = manifest_jobs.scan_columns(lines, ["Fare", "Sex", "Age"]).first()
+    assert tuple(r) == (3.5, None, None)

@@ -146,3 +146,14 @@ def test_multi_recipe_pipeline(raw):
     assert scored.filter(F.col("prediction") != F.col(R.LOGISTIC.prediction_col)).count() == 0
     assert {R.MLP.prediction_col, R.LOGISTIC.prediction_col} <= set(scored.columns)
     assert scored.count() == rows.count()
+
+
+def test_glm_baseline_cuts_log_odds(raw, spark, tmp_path):
+    score = spark.read.parquet(tables_dir("sf0.001") + "/passenger_score.parquet")
+    acc, path = glm_jobs.run_glm_baseline(raw, score, str(tmp_path / "glm"))
+    assert 0.5 < acc <= 1.0
+    written = sorted(tuple(r) for r in spark.read.option("header", True).schema(
+        "PassengerId bigint, Survived int").csv(path).collect())
+    model = glm_jobs.fitted_glm(raw)
+    expect = sorted((r.PassengerId, int(r.log_odds > 0.5)) for r in glm_jobs.score_glm(model, score).collect())
+    assert written == expect
