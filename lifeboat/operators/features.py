@@ -96,11 +96,18 @@ def feature_table(df: DataFrame, carry: Sequence[str] = (), mean_by: str | None
 def join_features_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Inner equi-join on ``id``; repeated keys multiply, null labels stay.
 
-    No join hint: both sides grow with the data, so Spark picks the strategy
-    and adaptive execution can still broadcast a small side at run time or
-    split a skewed key.
+    A key with k feature rows and m label rows gives k times m rows. The
+    label side is first counted per (key, label), so it holds at most a few
+    rows per key however often the key repeats; each feature row then joins
+    those counts and is repeated ``count`` times locally. A hot key is never
+    a many-to-many join: its feature rows stream through, and adaptive
+    execution can split their partition while replicating the tiny label
+    side. No join hint: both sides grow with the data.
     """
-    return features.join(labels, on="id", how="inner")
+    counts = labels.groupBy("id", "label").agg(F.count(F.lit(1)).alias("__n"))
+    joined = features.join(counts, on="id", how="inner")
+    repeated = joined.select("*", F.explode(F.array_repeat(F.lit(0), F.col("__n").cast("int"))).alias("__copy"))
+    return repeated.drop("__n", "__copy")
 
 
 def labelled_features(raw: DataFrame) -> DataFrame:

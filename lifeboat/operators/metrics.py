@@ -26,12 +26,17 @@ def scored_pairs(scored: DataFrame, train: DataFrame) -> DataFrame:
     """Every (logged prediction, label) pair of the same passenger.
 
     ``prediction`` is rounded half up, ``label`` is ``Survived``; both doubles,
-    nulls kept. Unmatched keys drop.
+    nulls kept. Unmatched keys drop. Labels are counted per (key, label)
+    before the join and each logged row is repeated by that count, so a key
+    repeated on both sides is not a many-to-many join.
     """
-    labels = train.select("PassengerId", F.col("Survived").cast("double").alias("label"))
-    return scored.select("run_id", "PassengerId", round_half_up("prediction").alias("prediction")).join(
-        labels, on="PassengerId", how="inner"
-    ).select("run_id", "PassengerId", "prediction", "label")
+    labels = train.groupBy("PassengerId", F.col("Survived").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    logged = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("prediction"))
+    joined = logged.join(labels, on="PassengerId", how="inner")
+    repeated = joined.select("*", F.explode(F.array_repeat(F.lit(0), F.col("__n").cast("int"))).alias("__copy"))
+    return repeated.select("run_id", "PassengerId", "prediction", "label")
 
 
 def correct_predictions(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifeboat.operators.features import feature_table, label_projection
+from lifeboat.operators.features import feature_table, join_features_labels, label_projection
 from lifeboat.operators.impute import v1_filled
 from lifeboat.operators.split import TEST, TRAIN, key_hash_side
 
@@ -34,7 +34,8 @@ def training_rows(raw: DataFrame, with_v1: bool = False, carry: Sequence[str] =
         source = raw.select("*", *[c.alias(V1_PREFIX + name) for name, c in filled.items()])
         carry += [V1_PREFIX + name for name in filled]
     features = feature_table(source, carry=carry)
-    rows = features.join(label_projection(raw), on="id", how="inner").filter(F.col("label").isNotNull())
+    labels = label_projection(raw).filter(F.col("label").isNotNull())
+    rows = join_features_labels(features, labels)
     return rows.withColumn("side", key_hash_side(F.col("id")))
 
 
