@@ -10,6 +10,8 @@ directly, saving a full fit.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -21,15 +23,18 @@ from lifeboat.session import work_dir
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Training rows written to the shared checkpoint folder and cached.
+    """Training rows written once to the shared checkpoint folder, read back and cached.
 
-    Iterative fits scan their input many times. The checkpoint cuts the
-    lineage (a lost cached block is re-read from the checkpoint files, not
-    recomputed from the raw tables); the cache keeps the passes in memory,
-    spilling to disk when needed. Call ``release`` when done.
+    Iterative fits scan their input many times. Writing the rows as a
+    parquet table computes them exactly once and cuts the lineage: a lost
+    cached block is re-read from the table, not recomputed from the raw
+    inputs. The cache keeps the passes in memory, spilling to disk when
+    needed. Call ``release`` when done.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = work_dir(spark, "training_rows", uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def release(df: DataFrame) -> None:
