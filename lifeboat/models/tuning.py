@@ -30,10 +30,15 @@ def stable(df: DataFrame) -> DataFrame:
     cached block is re-read from the table, not recomputed from the raw
     inputs. The cache keeps the passes in memory, spilling to disk when
     needed. Call ``release`` when done.
+
+    The rows are rebalanced before the write (an adaptive shuffle that
+    splits oversized partitions and merges tiny ones to the advisory size),
+    so every training pass runs evenly sized tasks even when the rows come
+    out of a skewed join or a single input file.
     """
     spark = df.sparkSession
     path = work_dir(spark, "training_rows", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
+    df.hint("rebalance").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
