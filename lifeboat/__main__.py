@@ -56,9 +56,11 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--out", required=True)
     for q in (t, s, p, g):
         q.add_argument("--csv", action="store_true", help="read inputs as passenger CSV")
+        q.add_argument("--ui", action="store_true", help="start the Spark web UI")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"lifeboat-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"lifeboat-{args.command}")
+    spark = builder.config("spark.ui.enabled", str(args.ui).lower()).getOrCreate()
     if args.command == "train":
         _, row = train_and_evaluate_rows(_read(spark, args.train, True, args.csv), args.recipe, args.model)
         print(dict(zip(["recipe", "n_train", "n_test", "accuracy", "precision", "recall", "f1"], row)))

@@ -9,7 +9,6 @@ generated stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lifeboat import functions as fn
 from lifeboat import presets

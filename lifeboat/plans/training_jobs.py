@@ -151,7 +151,11 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
 
 
 def load_stack(spark: SparkSession, folder: str) -> StackRun:
-    spark.read.parquet(os.path.join(folder, "report")).schema  # raises when the run never finished
+    """A stack saved by ``train_stack``; raises when that run never finished.
+
+    The report table is written last, so its presence marks a complete run.
+    """
+    spark.read.parquet(os.path.join(folder, "report"))
     base = {r.name: load_model(os.path.join(folder, r.name)) for r in R.BASE_RECIPES}
     return StackRun(folder, base, load_model(os.path.join(folder, STACK_FOLDER)))
 
@@ -161,7 +165,7 @@ def stack_for(spark: SparkSession, tables_dir: str) -> StackRun:
     folder = work_dir(spark, "stacks", _input_key(spark, tables_dir))
     try:
         return load_stack(spark, folder)
-    except (AnalysisException, Exception):
+    except AnalysisException:
         return train_stack(passenger_train(spark, tables_dir), folder)
 
 

@@ -2,7 +2,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lifeboat.plans import manifest_jobs
 from lifeboat.sources import manifests as mf
