@@ -128,7 +128,7 @@ def vector_as_array(df: DataFrame, vector_col: str, key: str = "id") -> DataFram
     return df.select(F.col(key), vector_to_array(F.col(vector_col)).alias("features"))
 
 
-_FEATURE_TABLE_SQL = """
+FEATURE_ROWS_SQL = """
 WITH r AS (
   SELECT *, coalesce(Age, 0.0) AS a0,
     coalesce(CAST(SibSp AS DOUBLE), 0.0) + coalesce(CAST(Parch AS DOUBLE), 0.0) AS fam,
@@ -165,10 +165,10 @@ f AS (
 )
 """
 
-FEATURE_TABLE_SQL = _FEATURE_TABLE_SQL + "SELECT * FROM f"
+FEATURE_TABLE_SQL = FEATURE_ROWS_SQL + "SELECT * FROM f"
 
 JOIN_FEATURES_LABELS_SQL = (
-    _FEATURE_TABLE_SQL
+    FEATURE_ROWS_SQL
     + "SELECT f.*, l.Survived AS label FROM f JOIN passenger_train l ON f.id = l.PassengerId"
 )
 
@@ -184,7 +184,7 @@ LABEL_PROJECTION_SQL = "SELECT PassengerId AS id, Survived AS label FROM passeng
 
 def _vector_sql(columns: Sequence[str]) -> str:
     slots = ", ".join(f"CAST({c} AS DOUBLE)" for c in columns)
-    return _FEATURE_TABLE_SQL + f"SELECT id, [{slots}] AS features FROM f"
+    return FEATURE_ROWS_SQL + f"SELECT id, [{slots}] AS features FROM f"
 
 
 VECTOR_LOGISTIC_SQL = _vector_sql(presets.VECTOR_LOGISTIC)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifeboat.functions import title_code, title_extract, title_normalize
-from lifeboat.operators.features import _FEATURE_TABLE_SQL, feature_table
+from lifeboat.operators.features import FEATURE_ROWS_SQL, feature_table
 
 PROFILE_COLUMNS = ["Survived", "Pclass", "Age", "SibSp", "Parch", "Fare"]
 RATE_FEATURES = ["pclass", "sex", "embarkedClass", "isAlone", "numberOfCabin", "title"]
@@ -65,7 +65,7 @@ def label_balance(df: DataFrame, label: str = "Survived") -> DataFrame:
     )
 
 
-def sex_rule(sex: str = "Sex"):
+def sex_rule(sex: str = "Sex") -> Column:
     """The sample-answer rule: 1 when Sex is exactly 'female', else 0 (null included)."""
     return F.coalesce((F.col(sex) == F.lit("female")).cast("int"), F.lit(0))
 
@@ -166,7 +166,7 @@ g AS (SELECT *, {_GROUP_SQL} AS title_group FROM a)
 SELECT title, title_group, {_CODE_SQL} AS code, n_rows, labelled, survivors FROM g
 """
 
-LABEL_RATE_BY_FEATURE_SQL = _FEATURE_TABLE_SQL.replace(
+LABEL_RATE_BY_FEATURE_SQL = FEATURE_ROWS_SQL.replace(
     "PassengerId AS id,", "PassengerId AS id, Survived AS __label,"
 ) + " UNION ALL ".join(
     f"""SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, count(*) AS n_rows,

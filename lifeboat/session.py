@@ -36,12 +36,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lifeb
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run) does this create a fresh temporary folder and register it,
-    so that later calls in the same session share it.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a
+    local session gets a fresh temporary folder (registered, so later calls
+    in the same session share it); any other master is refused, since
+    executors cannot share a folder on one machine's disk.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach (master {master})")
         base = tempfile.mkdtemp(prefix="lifeboat-")
         spark.conf.set(CHECKPOINT_CONF, base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
