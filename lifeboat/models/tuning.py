@@ -31,14 +31,14 @@ def stable(df: DataFrame) -> DataFrame:
     inputs. The cache keeps the passes in memory, spilling to disk when
     needed. Call ``release`` when done.
 
-    The rows are rebalanced before the write (an adaptive shuffle that
-    splits oversized partitions and merges tiny ones to the advisory size),
-    so every training pass runs evenly sized tasks even when the rows come
-    out of a skewed join or a single input file.
+    Reading the table back splits it by parquet row group, so training
+    passes run evenly sized tasks even when one writer (after a skewed join)
+    produced a large file; small inputs stay in few partitions, which keeps
+    the per-iteration task overhead of iterative fits low.
     """
     spark = df.sparkSession
     path = work_dir(spark, "training_rows", uuid.uuid4().hex)
-    df.hint("rebalance").write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
