@@ -22,6 +22,10 @@ from lifeboat.models.recipes import Recipe, recipe
 from lifeboat.session import work_dir
 
 
+# Rows per task below which more partitions only add per-iteration overhead.
+ROWS_PER_TASK = 25_000
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Training rows written once to the shared checkpoint folder, read back and cached.
 
@@ -39,7 +43,14 @@ def stable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "training_rows", uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    table = spark.read.parquet(path)
+    # A small table reads back as one split. Spread it so each task gets
+    # about ROWS_PER_TASK rows (never more tasks than cores); large tables
+    # already arrive in enough splits and are left as they are.
+    target = min(spark.sparkContext.defaultParallelism, max(1, table.count() // ROWS_PER_TASK))
+    if table.rdd.getNumPartitions() < target:
+        table = table.repartition(target)
+    return table.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def release(df: DataFrame) -> None:
