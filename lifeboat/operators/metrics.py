@@ -97,7 +97,7 @@ def prediction_counts(confusion: DataFrame) -> DataFrame:
 
 
 def accuracy(confusion: DataFrame) -> DataFrame:
-    return confusion.select("run_id", (F.col("good") / F.col("total")).alias("accuracy"))
+    return confusion.select("run_id", F.try_divide(F.col("good").cast("double"), F.col("total")).alias("accuracy"))
 
 
 def _precision(tp: Column, fp: Column) -> Column:
@@ -137,7 +137,7 @@ def evaluation_report(confusion: DataFrame) -> DataFrame:
     return confusion.select(
         "run_id",
         "total",
-        (F.col("good") / F.col("total")).alias("accuracy"),
+        F.try_divide(F.col("good").cast("double"), F.col("total")).alias("accuracy"),
         _precision(tp, fp).alias("precision"),
         _recall(tp, fn).alias("recall"),
         _f1(tp, fp, fn).alias("f1"),
@@ -164,7 +164,7 @@ def binary_report(pairs: DataFrame, group: list[str], prediction: str = "predict
     return agg.select(
         *group,
         "n",
-        (F.col("good") / F.col("n")).alias("accuracy"),
+        F.try_divide(F.col("good").cast("double"), F.col("n")).alias("accuracy"),
         _precision(tp, fp).alias("precision"),
         _recall(tp, fn).alias("recall"),
         _f1(tp, fp, fn).alias("f1"),
@@ -196,7 +196,7 @@ def weighted_f1(weighted: DataFrame, group: str = "run_id") -> DataFrame:
     return (
         per_class.filter(F.col("n_true") > 0)
         .groupBy(group)
-        .agg((F.sum(F.col("n_true") * f1) / F.sum("n_true")).alias("weighted_f1"))
+        .agg(F.try_divide(F.sum(F.col("n_true") * f1), F.sum("n_true")).alias("weighted_f1"))
     )
 
 

@@ -98,7 +98,7 @@ def label_rate_by_feature(df: DataFrame, features: Sequence[str] = RATE_FEATURES
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("Survived") == F.lit(1)).alias("survivors"),
     ).select(
-        "feature", "value", "n_rows", "survivors", (F.col("survivors") / F.col("n_rows")).alias("rate")
+        "feature", "value", "n_rows", "survivors", F.try_divide(F.col("survivors").cast("double"), F.col("n_rows")).alias("rate")
     )
 
 

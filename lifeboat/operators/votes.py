@@ -57,7 +57,7 @@ def vote_patterns(scored: DataFrame, train: DataFrame, runs: Sequence[str] = STA
     ).agg(
         F.count(F.lit(1)).alias("passengers"),
         F.count_if(F.col("label") == F.lit(1)).alias("survivors"),
-    ).withColumn("rate", F.col("survivors") / F.col("passengers"))
+    ).withColumn("rate", F.try_divide(F.col("survivors").cast("double"), F.col("passengers")))
 
 
 _VOTES_SQL = """

@@ -1,8 +1,8 @@
 """Training, tuning, stacking and scoring jobs of the v2 workflow.
 
 The work is all Spark: features and the split are DataFrame expressions,
-fits are ``pyspark.ml`` estimators over the checkpointed, cached training
-rows, and hold-out metrics are one aggregate over the scored rows. Only
+fits are ``pyspark.ml`` estimators over training rows materialised once in
+the shared folder and cached, and hold-out metrics are one aggregate over the scored rows. Only
 aggregates and fitted parameters reach the driver, which assembles the small
 report tables.
 """

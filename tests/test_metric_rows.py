@@ -63,3 +63,11 @@ def test_binned_curve_is_exact_at_cut_points(spark):
     assert curve[0.31].precision is None and curve[0.0].recall == 1.0
     tps = [curve[k / 100].tp for k in range(101)]
     assert tps == sorted(tps, reverse=True)
+
+
+def test_empty_hold_out_gives_null_metrics(spark):
+    from lifeboat.operators.metrics import binary_report
+
+    empty = spark.createDataFrame([], "prediction double, label int")
+    r = binary_report(empty, group=[]).first()
+    assert r.n == 0 and r.accuracy is None and r.precision is None
