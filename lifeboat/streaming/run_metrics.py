@@ -1,7 +1,10 @@
 """Per-run accuracy, precision, recall and F1, kept current as predictions stream in.
 
 Logged rows join a static table of label counts per passenger (one row per
-key and label, cached), and the confusion counts per run are a streaming
+key and label), hash-partitioned by key with the session's shuffle partition
+count and cached: every micro-batch then shuffles only its new rows to meet
+the cached partitions, never the static side again. The confusion counts per
+run are a streaming
 aggregate whose running totals live in the checkpointed state store. Each
 micro-batch writes the complete current table under its batch id; readers
 take the latest batch.
@@ -21,7 +24,8 @@ from lifeboat.operators.metrics import confusion_aggregate, evaluation_report, l
 
 
 def running_confusion(scored: DataFrame, train: DataFrame) -> DataFrame:
-    labels = label_counts(train).persist(StorageLevel.MEMORY_AND_DISK)
+    n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labels = label_counts(train).repartition(n, "PassengerId").persist(StorageLevel.MEMORY_AND_DISK)
     logged = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("score")).filter(
         F.col("score").isNotNull()
     )
