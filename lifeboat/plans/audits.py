@@ -8,6 +8,10 @@
   earliest landed is the original.
 * ``quarantine_summary``: quarantined records per file kind and reason.
 * ``run_summary``: per logged run, its size, repeats, gaps and time span.
+* ``calibration_by_run``: per run and probability decile, the mean predicted
+  probability against the observed survival rate.
+* ``passenger_repeats``: labelled keys that occur more than once, and whether
+  their rows disagree (a training table should be cleaned of those first).
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeboat.operators.metrics import weighted_pairs
 from lifeboat.sources import manifests as mf
 from lifeboat.sources.tables import manifest_lines, passenger_train, scored_rows
 
@@ -81,6 +86,56 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def calibration_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean predicted probability and observed survival per run and probability decile.
+
+    Pairs are weighted by label multiplicity (no pair explosion); deciles
+    are ``floor(10 * p)`` with 1.0 in the top decile.
+    """
+    w = weighted_pairs(
+        scored_rows(spark, tables_dir), passenger_train(spark, tables_dir), score=F.col("probability")
+    )
+    decile = F.least(F.floor(F.col("score") * F.lit(10)), F.lit(9)).cast("int")
+    return w.groupBy("run_id", decile.alias("decile")).agg(
+        F.sum("w").alias("pairs"),
+        F.try_divide(F.sum(F.col("score") * F.col("w")), F.sum("w")).alias("mean_probability"),
+        F.try_divide(
+            F.sum(F.when(F.col("label") == F.lit(1.0), F.col("w")).otherwise(F.lit(0))).cast("double"), F.sum("w")
+        ).alias("survival_rate"),
+    )
+
+
+def passenger_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled keys with more than one row: rows, distinct rows, and whether they conflict.
+
+    Rows are first counted per distinct content (partial aggregation, so a
+    hot key collapses early), then per key.
+    """
+    train = passenger_train(spark, tables_dir)
+    per_row = train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_row.groupBy("PassengerId").agg(
+        F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_key.filter(F.col("n_rows") > 1).withColumn("conflicting", F.col("distinct_rows") > 1)
+
+
+CALIBRATION_BY_RUN_SQL = """
+WITH p AS (
+  SELECT s.run_id, s.probability, CAST(t.Survived AS DOUBLE) AS label
+  FROM scored_rows s JOIN passenger_train t ON s.PassengerId = t.PassengerId
+  WHERE s.probability IS NOT NULL AND t.Survived IS NOT NULL
+)
+SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS decile, count(*) AS pairs,
+  avg(probability) AS mean_probability, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS survival_rate
+FROM p GROUP BY 1, 2
+"""
+
+PASSENGER_REPEATS_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM passenger_train GROUP BY ALL)
+SELECT PassengerId, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS distinct_rows, count(*) > 1 AS conflicting
+FROM r GROUP BY PassengerId HAVING sum(copies) > 1
+"""
+
 RESENT_FILES_SQL = """
 WITH f AS (
   SELECT file_name, min(landed_at) AS landed_at, count(*) AS n_lines,

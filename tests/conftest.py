@@ -56,11 +56,36 @@ def duckdb_rows(sql: str, root: str):
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (a != a and b != b)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _plain(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if hasattr(v, "toArray"):
+        return tuple(float(x) for x in v.toArray())
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
 def assert_same_rows(df, sql: str, root: str):
-    got = [tuple(r) for r in df.collect()]
+    """Multiset equality; doubles may differ by summation order (relative 1e-9)."""
+    got = [tuple(_plain(v) for v in r) for r in df.collect()]
     want, cols = duckdb_rows(sql, root)
+    want = [tuple(_plain(v) for v in r) for r in want]
     assert df.columns == cols, (df.columns, cols)
-    g, w = normalized(got), normalized(want)
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
-        assert a == b, (a, b)
+    assert len(got) == len(want), (len(got), len(want))
+
+    def order(rows):
+        keyed = [(tuple(_norm(v) for v in r), r) for r in rows]
+        keyed.sort(key=lambda kr: tuple((x is None, str(x)) for x in kr[0]))
+        return [r for _, r in keyed]
+
+    for a, b in zip(order(got), order(want)):
+        assert all(_close(x, y) for x, y in zip(a, b)), (a, b)

@@ -68,7 +68,12 @@ def test_matches_sql(spark, job, sql, folder):
 
 from lifeboat.plans import audits
 
-AUDIT_CASES = [(audits.resent_files, audits.RESENT_FILES_SQL), (audits.run_summary, audits.RUN_SUMMARY_SQL)]
+AUDIT_CASES = [
+    (audits.resent_files, audits.RESENT_FILES_SQL),
+    (audits.run_summary, audits.RUN_SUMMARY_SQL),
+    (audits.calibration_by_run, audits.CALIBRATION_BY_RUN_SQL),
+    (audits.passenger_repeats, audits.PASSENGER_REPEATS_SQL),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
