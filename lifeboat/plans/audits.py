@@ -12,14 +12,19 @@
   probability against the observed survival rate.
 * ``passenger_repeats``: labelled keys that occur more than once, and whether
   their rows disagree (a training table should be cleaned of those first).
+* ``score_drift_by_run``: per run, the share of each categorical feature
+  value among the passengers it scored against that share in the whole
+  labelled table, to spot a run whose population differs from training.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lifeboat.operators.features import FEATURE_ROWS_SQL, feature_table
 from lifeboat.operators.metrics import weighted_pairs
+from lifeboat.operators.profile import RATE_FEATURES
 from lifeboat.sources import manifests as mf
 from lifeboat.sources.tables import manifest_lines, passenger_train, scored_rows
 
@@ -119,6 +124,31 @@ def passenger_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_key.filter(F.col("n_rows") > 1).withColumn("conflicting", F.col("distinct_rows") > 1)
 
 
+def score_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each feature value among a run's scored passengers against the labelled table.
+
+    Features are the v2 codes of the labelled rows (age mean over all rows).
+    A run's population is its distinct scored keys joined to every labelled
+    row of the key. Both sides are unpivoted to (feature, value) and
+    aggregated in one grouped pass each; the two small results are joined.
+    """
+    ft = feature_table(passenger_train(spark, tables_dir))
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in RATE_FEATURES])
+    long = ft.select(F.col("id").alias("PassengerId"), F.inline(pairs))
+    table = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("table_rows"))
+    table_total = F.sum("table_rows").over(Window.partitionBy("feature"))
+    table = table.select("feature", "value", (F.col("table_rows") / table_total).alias("table_share"))
+    keys = scored_rows(spark, tables_dir).select("run_id", "PassengerId").distinct()
+    per_run = keys.join(long, on="PassengerId", how="inner").groupBy("run_id", "feature", "value").agg(
+        F.count(F.lit(1)).alias("run_rows")
+    )
+    run_total = F.sum("run_rows").over(Window.partitionBy("run_id", "feature"))
+    per_run = per_run.select("run_id", "feature", "value", "run_rows", (F.col("run_rows") / run_total).alias("run_share"))
+    return per_run.join(table, on=["feature", "value"], how="left").select(
+        "run_id", "feature", "value", "run_rows", "run_share", F.coalesce("table_share", F.lit(0.0)).alias("table_share")
+    )
+
+
 CALIBRATION_BY_RUN_SQL = """
 WITH p AS (
   SELECT s.run_id, s.probability, CAST(t.Survived AS DOUBLE) AS label
@@ -158,3 +188,17 @@ SELECT s.run_id, min(s.model) AS model, count(*) AS rows,
 FROM scored_rows s LEFT JOIN k ON s.PassengerId = k.PassengerId
 GROUP BY s.run_id
 """
+
+SCORE_DRIFT_BY_RUN_SQL = FEATURE_ROWS_SQL + """,
+long AS (""" + " UNION ALL ".join(
+    f"SELECT id AS PassengerId, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM f" for f in RATE_FEATURES
+) + """),
+t AS (SELECT feature, value, count(*) AS n FROM long GROUP BY ALL),
+ts AS (SELECT feature, value, n / sum(n) OVER (PARTITION BY feature) AS table_share FROM t),
+k AS (SELECT DISTINCT run_id, PassengerId FROM scored_rows),
+rr AS (SELECT run_id, feature, value, count(*) AS run_rows FROM k JOIN long USING (PassengerId) GROUP BY ALL)
+SELECT rr.run_id, rr.feature, rr.value, rr.run_rows,
+  rr.run_rows / sum(rr.run_rows) OVER (PARTITION BY rr.run_id, rr.feature) AS run_share,
+  coalesce(ts.table_share, 0.0) AS table_share
+FROM rr LEFT JOIN ts USING (feature, value)
+"""

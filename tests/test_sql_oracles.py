@@ -73,6 +73,7 @@ AUDIT_CASES = [
     (audits.run_summary, audits.RUN_SUMMARY_SQL),
     (audits.calibration_by_run, audits.CALIBRATION_BY_RUN_SQL),
     (audits.passenger_repeats, audits.PASSENGER_REPEATS_SQL),
+    (audits.score_drift_by_run, audits.SCORE_DRIFT_BY_RUN_SQL),
 ]
 
 
