@@ -48,7 +48,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
     ``line_no`` is the line the record starts on; a multi-line record's text
     is its lines joined by CRLF. Header lines are kept (line 1); blank lines
-    outside quotes come out as empty records.
+    outside quotes come out as empty records. A quote left open at the end
+    of a file closes nothing: its line is a record by itself.
     """
     lines = lines.select("file_name", "line_no", "line")
     odd = lines.filter(_quote_count(F.col("line")) % 2 == 1).select("file_name", "line_no")
@@ -59,14 +60,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         F.row_number().over(per_file).alias("rank"),
         F.lead("line_no").over(per_file).alias("close_line"),
     ).filter(F.col("rank") % 2 == 1)
-    # A quote left open runs to the end of its file.
-    last_line = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    spans = paired.join(last_line, on="file_name", how="inner").select(
+    # A quote never closed in its file does not swallow the rest of the file
+    # into one field: its line stays a record of its own (its field count
+    # then usually sends it to quarantine) and the following lines parse as
+    # usual. Every regrouped record is thus bounded by a real closing quote.
+    spans = paired.filter(F.col("close_line").isNotNull()).select(
         "file_name",
         F.col("open_line").alias("start_line"),
-        F.explode(
-            F.sequence(F.col("open_line"), F.coalesce(F.col("close_line"), F.col("last_line")))
-        ).alias("line_no"),
+        F.explode(F.sequence(F.col("open_line"), F.col("close_line"))).alias("line_no"),
     )
     tagged = lines.join(spans, on=["file_name", "line_no"], how="left")
     single = tagged.filter(F.col("start_line").isNull()).select("file_name", "line_no", F.col("line").alias("record"))

@@ -137,3 +137,18 @@ def test_na_text_is_missing(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     r = manifest_jobs.scan_columns(lines, ["Fare", "Sex", "Age"]).first()
     assert tuple(r) == (3.5, None, None)
+
+
+def test_unclosed_quote_keeps_later_records(spark):
+    # Made-up file for the test: line 2 opens a quote that never closes.
+    rows = [
+        ("f/manifest_test_2.csv", 1, "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"),
+        ("f/manifest_test_2.csv", 2, '1,3,"Ames, Mr. Al,male,20,0,0,T1,8,,S'),
+        ("f/manifest_test_2.csv", 3, "2,1,Bell,female,40,0,0,T2,80,,C"),
+        ("f/manifest_test_2.csv", 4, "3,2,Cole,female,30,0,0,T3,10,,Q"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    recs = {r.line_no: r for r in mf.assemble_records(lines).collect()}
+    assert sorted(recs) == [1, 2, 3, 4]
+    good = {r.line_no for r in manifest_jobs.good_records(lines).collect()}
+    assert good == {3, 4}
