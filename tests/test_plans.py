@@ -24,3 +24,12 @@ def test_run_report_scans_each_table_once(spark):
 def test_run_filter_reaches_the_scan(spark):
     plan = _plan(run_metrics.vector_stack(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [In(run_id" in plan or "PushedFilters: [IsNotNull(prediction), In(run_id" in plan
+
+
+def test_csv_parser_runs_once_per_record(spark):
+    from lifeboat.plans import manifest_jobs
+    from lifeboat.sources.tables import manifest_lines
+
+    plan = _plan(manifest_jobs.good_records(manifest_lines(spark, tables_dir("sf0.001"))))
+    assert plan.count("from_csv") == 1
+    assert "EvalPython" not in plan
