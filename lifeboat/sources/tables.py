@@ -44,10 +44,14 @@ def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
     """A short stable key for the files behind tables ``names`` of ``tables_dir``.
 
     Outputs derived from these tables are stored under this key, so a rerun
-    on the same input replaces them and a different input never reuses them.
+    on the same input replaces them and a different input (or another
+    version of this library) never reuses them. Files rewritten in place
+    under the same names keep the key; write new inputs to new files.
     """
+    from lifeboat import __version__
+
     files: list[str] = []
     for name in names:
         files += sorted(spark.read.parquet(table_path(tables_dir, name)).inputFiles())
-    text = "\n".join([os.path.abspath(tables_dir), *names, *files])
+    text = "\n".join([__version__, os.path.abspath(tables_dir), *names, *files])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
