@@ -136,6 +136,11 @@ def test_stack_laws(raw, tmp_path, spark):
     assert per_vote.count() <= 8 and per_vote.filter("k > 1").count() == 0
     gbt = best_params(run.base["GBT"])
     assert gbt.getNumTrees == 100 and max(t.depth for t in gbt.trees) <= 3
+    # Each base model's vote in the chain equals that model applied alone.
+    for name in ("GBT", "MLP", "Logistic"):
+        alone = load_model(run.path(name)).transform(test).select("id", f"{name}-prediction")
+        chained = scored.select("id", f"{name}-prediction")
+        assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, chained.collect()))
 
 
 def test_multi_recipe_pipeline(raw):
