@@ -7,15 +7,26 @@
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.llm import decontaminate, line_dedup, minhash, packing, quality_rules
+from lifeboat.llm import decontaminate, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
 from lifeboat.llm.components import checkpointed
+from lifeboat.session import work_dir
 from lifeboat.sources.tables import table_path
 
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -56,3 +67,42 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.packed(table(spark, tables_dir, "documents"), word_tokenizer())
     length = (F.length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, with digests of what was read."""
+    folder = work_dir(spark, "archives", uuid.uuid4().hex)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records = warc.read_archives(warc.write_archives(table(spark, tables_dir, "pages"), folder, date))
+    size = F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes")
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest")
+    return records.select("page_id", size, digest, "record_type", "refers_to")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to crawl on, by listed rules and by rules mined from labels.
+
+    The number in a page's URL is the id of the document made from it, whose label
+    tells whether the page was worth it.
+    """
+    pages = table(spark, tables_dir, "pages")
+    document = F.regexp_extract("url", r"/(\d{1,18})(?:\D|$)", 1).try_cast("long").alias("doc_id")
+    rejected = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("rejected")
+    labelled = pages.select("url", document).join(table(spark, tables_dir, "labels"), "doc_id").select("url", rejected)
+    return url_rules.judged_urls(pages, URL_RULES, url_rules.mined_rules(labelled))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = language_id.train(docs.where(~held_out).select("text", "lang"))
+    found = language_id.with_language(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document's words follow from those around them, by a model of all documents."""
+    docs = table(spark, tables_dir, "documents")
+    frequent = pseudo_likelihood.frequent_words(docs)
+    return pseudo_likelihood.scored(docs, frequent, pseudo_likelihood.train(docs, frequent))
