@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifeboat.llm.tokens import WordTokenizer
+from lifeboat.llm.tokens import word_tokenizer
 from lifeboat.llm.word_hashes import text_slices
 
 SEQUENCE_TOKENS = 4096
@@ -78,7 +78,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
+        words = word_tokenizer(definition.value)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 40
         pool: list[Piece] = []

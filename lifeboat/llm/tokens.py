@@ -2,64 +2,72 @@
 
 from __future__ import annotations
 
-import numpy as np
+import string
+from array import array
+from functools import lru_cache
+from unicodedata import is_normalized
+
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
-WORDS_PER_CALL = 5_000
+CACHED_PIECES = 700_000  # about 150 MB
+
+#: How byte-level models write the bytes that are no printable Latin-1 characters: as characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_WRITTEN = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class WordTokenizer:
-    """Encodes texts with a BPE model whose tokens never cross white space.
+    """Encodes texts with a lower-case byte-level BPE model that takes runs of letters
+    and runs of punctuation apart, and whose tokens never cross white space.
 
     Pieces between spaces encode on their own, so they are looked up in a cache
-    of bounded size. New words are encoded many at a time; tokens that end a word
-    carry the model's suffix, which tells where one word's tokens stop.
+    of bounded size. Runs of letters go straight to the model; only pieces with
+    anything else need the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        suffix = self.tokenizer.model.end_of_word_suffix
-        if not suffix:
-            raise ValueError("the tokenizer must mark the ends of words")
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _alone(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def _words(self, words: list[str]) -> None:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            if len(ends) != len(some):  # a letter that the model takes apart
-                self._alone(some)
-                continue
-            data = ids.tobytes()
-            self.known.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _word(self, word: str) -> bytes:
+        lower = word.lower()
+        if not word.isascii():
+            lower = lower.encode().decode("latin-1").translate(_WRITTEN)
+        return _packed([token.id for token in self.model.tokenize(lower)])
 
     def _learn(self, pieces: set[str]) -> None:
-        words, odd, ended = set(), {".", ","}, []
+        known, odd, ended = self.known, set(), []
         for piece in pieces:
-            if piece.isalpha():
-                words.add(piece)
-            elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-                words.add(piece[:-1])
-                ended.append(piece)
+            word = piece.rstrip(string.punctuation)
+            if word.isalpha() and (word.isascii() or is_normalized("NFC", word) and "Σ" not in word and word.lower().isalpha()):
+                if word not in known:
+                    known[word] = self._word(word)
+                if len(word) < len(piece):
+                    odd.add(piece[len(word) :])
+                    ended.append((piece, len(word)))
             else:
                 odd.add(piece)
-        self._alone(list(odd.difference(self.known)))
-        self._words(list(words.difference(self.known)))
-        for piece in ended:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1]]
+        new = list(odd.difference(known))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = _packed(found.ids)
+        for piece, end in ended:
+            known[piece] = known[piece[:end]] + known[piece[end:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
-        split = [(text or "").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > CACHED_PIECES:
+            self.known = {"": b""}
         self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer that this process has already used for earlier tasks, with its cache."""
+    return WordTokenizer(definition)
