@@ -44,15 +44,16 @@ def _latest_writers(lines: DataFrame, span: Column) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """For each row of ``parents`` (id, up) the first message above it, and how many
-    replies lie between. Each round doubles the distance that is looked up."""
-    known = checkpointed(parents.withColumn("depth", F.lit(1)))
-    while True:
+    replies lie between. Each round doubles the distance that is looked up, for
+    those rows that have not reached a first message."""
+    known = checkpointed(parents.select("id", "up", F.lit(1).alias("depth"), F.lit(True).alias("moved")))
+    while not (moving := known.where("moved")).isEmpty():
         above = known.select(F.col("id").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
-        joined = known.join(above, "up", "left")
-        known = checkpointed(joined.select("id", F.coalesce("higher", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        if known.where("moved").isEmpty():
-            return known.drop("moved")
-        known = known.drop("moved")
+        further = moving.drop("moved").join(above, "up", "left").select(
+            "id", F.coalesce("higher", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")
+        )
+        known = checkpointed(further.union(known.where("not moved")))
+    return known.drop("moved")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -83,5 +84,5 @@ def conversations(messages: DataFrame) -> DataFrame:
         F.coalesce("depth", F.lit(0)).alias("depth"),
         F.col("id").alias("message_id"),
         "parent_id",
-        F.trim(F.lit("\n"), F.array_join(own, "\n")).alias("text"),
+        F.trim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
     )
