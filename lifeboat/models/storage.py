@@ -7,6 +7,7 @@ and a feature table; a saved stack also holds its three base models.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -16,5 +17,17 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline; a missing path raises."""
-    return PipelineModel.load(path)
+    """Load a saved pipeline for scoring; a missing path raises.
+
+    Rows with a ``NaN`` feature are scored too, while training rejects them.
+    """
+    return _lenient(PipelineModel.load(path))
+
+
+def _lenient(model: PipelineModel) -> PipelineModel:
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            stage.setHandleInvalid("keep")
+        elif isinstance(stage, PipelineModel):
+            _lenient(stage)
+    return model

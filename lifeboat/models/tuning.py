@@ -10,8 +10,6 @@ directly, saving a full fit.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -22,35 +20,19 @@ from lifeboat.models.recipes import Recipe, recipe
 from lifeboat.session import work_dir
 
 
-# Rows per task below which more partitions only add per-iteration overhead.
-ROWS_PER_TASK = 25_000
-
-
-def stable(df: DataFrame) -> DataFrame:
-    """Training rows written once to the shared checkpoint folder, read back and cached.
-
-    Iterative fits scan their input many times. Writing the rows as a
-    parquet table computes them exactly once and cuts the lineage: a lost
-    cached block is re-read from the table, not recomputed from the raw
-    inputs. The cache keeps the passes in memory, spilling to disk when
-    needed. Call ``release`` when done.
+def stable(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows checkpointed to the shared folder and cached.
 
-    Reading the table back splits it by parquet row group, so training
-    passes run evenly sized tasks even when one writer (after a skewed join)
-    produced a large file; small inputs stay in few partitions, which keeps
-    the per-iteration task overhead of iterative fits low.
+    Iterative fits scan their input many times. The checkpoint computes the rows
+    exactly once and cuts the lineage: a lost cached block is read again, not
+    recomputed from the raw inputs, and Spark removes the copy when nothing refers
+    to it any more. The rows keep their partitions, on which the tuner's
+    inner split depends, unless the caller asks for a number of them. Call
+    ``release`` when done.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, "training_rows", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    # A small table reads back as one split. Spread it so each task gets
-    # about ROWS_PER_TASK rows (never more tasks than cores); large tables
-    # already arrive in enough splits and are left as they are.
-    target = min(spark.sparkContext.defaultParallelism, max(1, table.count() // ROWS_PER_TASK))
-    if table.rdd.getNumPartitions() < target:
-        table = table.repartition(target)
-    return table.persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(df.sparkSession)
+    rows = df.repartition(partitions) if partitions else df
+    return rows.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def release(df: DataFrame) -> None:

@@ -79,7 +79,9 @@ def run_glm_baseline(train: DataFrame, score: DataFrame, out_dir: str) -> tuple[
 
 
 def glm_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole v1 job; returns the written submission rows."""
+    """The whole v1 job; returns the written submission rows. The training accuracy
+    is written beside them, in ``GLM-accuracy``."""
     out = work_dir(spark, "exports", input_key(spark, tables_dir, "passenger_train", "passenger_score"), "GLM")
-    _, path = run_glm_baseline(passenger_train(spark, tables_dir), passenger_score(spark, tables_dir), out)
+    accuracy, path = run_glm_baseline(passenger_train(spark, tables_dir), passenger_score(spark, tables_dir), out)
+    spark.createDataFrame([(accuracy,)], "accuracy double").coalesce(1).write.mode("overwrite").parquet(f"{out}-accuracy")
     return read_submission(spark, path)

@@ -43,7 +43,7 @@ def scan_columns(lines: DataFrame, columns: Sequence[str], kind: str = "train")
     parsed = mf.parsed_records(lines.filter(mf.file_kind(kind)))
     out = []
     for c in columns:
-        missing = F.array_position(F.col("header"), F.lit(c)) == F.lit(0)
+        missing = F.col("positions")[c] == F.lit(0)
         error = F.raise_error(F.concat(F.lit(f"column {c} missing in "), F.col("file_name")))
         out.append(F.when(missing, error).otherwise(mf.typed_field(c, ["NA"])).alias(c))
     return parsed.select(*out)
@@ -58,8 +58,8 @@ def ingest_manifests(lines: DataFrame, out_dir: str, sep: str = ",") -> tuple[st
     """Parse, validate and write records; return (good table path, quarantine path).
 
     One pass writes one parquet dataset partitioned by ``status``: good
-    records carry the typed columns, quarantined ones their reason and raw
-    fields. The two partitions are the good table and the quarantine table.
+    records carry the typed columns, quarantined ones their reason, raw
+    fields and whole text. The two partitions are the good table and the quarantine table.
     A record is quarantined when its field count differs from its header's,
     or a non-empty integer or number field does not parse.
     """
@@ -71,6 +71,7 @@ def ingest_manifests(lines: DataFrame, out_dir: str, sep: str = ",") -> tuple[st
         *[F.when(F.col("reason").isNull(), mf.typed_field(c)).alias(c) for c in mf.RECORD_COLUMNS],
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("fields")).alias("raw_fields"),
+        F.when(F.col("reason").isNotNull(), F.col("record")).alias("raw_record"),
         status.alias("status"),
     )
     rows.write.mode("overwrite").partitionBy("status").parquet(out_dir)

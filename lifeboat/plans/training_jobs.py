@@ -62,8 +62,16 @@ def _report_row(name: str, n_train: int, metrics: tuple) -> tuple:
 def train_and_evaluate_rows(
     raw: DataFrame, recipe_name: str, model_path: str, parallelism: int = DEFAULT_PARALLELISM
 ) -> tuple[PipelineModel, tuple]:
-    """Fit one recipe on the train side, save it, and measure it on the test side."""
+    """Fit one recipe on the train side, save it, and measure it on the test side.
+
+    The stacked recipe needs its base models; they are saved beside it.
+    """
     recipe = R.recipe(recipe_name)
+    if recipe.name == R.MULTI_MODELS.name:
+        run = train_stack(raw, f"{model_path}-parts", parallelism)
+        save_model(run.stack, model_path)
+        report = raw.sparkSession.read.parquet(run.path("report"))
+        return run.stack, tuple(report.filter(F.col("recipe") == recipe.name).first())
     rows = stable(training_rows(raw))
     try:
         counts = side_counts(rows)
@@ -91,13 +99,15 @@ def _input_key(spark: SparkSession, tables_dir: str) -> str:
 def trained_model_path(spark: SparkSession, tables_dir: str, recipe: str = "Logistic") -> str:
     """Path of ``recipe`` trained as in ``train_and_evaluate`` on this folder's labelled table.
 
-    Trains and saves it the first time; later calls load the saved model.
+    Trains and saves it the first time; later calls on the same rows use the
+    saved model. Its report is written last, and so marks a finished model.
     """
     path = work_dir(spark, "models", _input_key(spark, tables_dir), recipe)
     try:
-        load_model(path)
-    except Exception:
-        train_and_evaluate_rows(passenger_train(spark, tables_dir), recipe, path)
+        spark.read.parquet(f"{path}-report")
+    except AnalysisException:
+        _, row = train_and_evaluate_rows(passenger_train(spark, tables_dir), recipe, path)
+        spark.createDataFrame([row], REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}-report")
     return path
 
 
@@ -143,10 +153,10 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
         ]
     finally:
         release(rows)
+    spark.createDataFrame(grid, GRID_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "grid"))
     spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(folder, "report")
     )
-    spark.createDataFrame(grid, GRID_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "grid"))
     return StackRun(folder, base, stack)
 
 
@@ -322,9 +332,13 @@ def model_save(spark: SparkSession, tables_dir: str, save_name: str = "model") -
     return both.select(F.col("id").alias("PassengerId"), "prediction_before", F.col(col).alias("prediction_after"))
 
 
-def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a saved model by path and score the unlabelled passengers."""
-    model = load_model(trained_model_path(spark, tables_dir, "Logistic"))
+def model_load(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Load the Logistic model saved at ``model_path`` and score the unlabelled passengers.
+
+    A path without a model is an error. Without a path, the model of this
+    folder's labelled table is used.
+    """
+    model = load_model(model_path or trained_model_path(spark, tables_dir, "Logistic"))
     return score_features(model, passenger_score(spark, tables_dir), R.LOGISTIC.prediction_col)
 
 
@@ -336,19 +350,19 @@ def export_predictions(model_path: str, raw: DataFrame, out_dir: str, prediction
     return write_submission(submission, out_dir)
 
 
-def predict_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submission of the saved Logistic model for the unlabelled passengers."""
-    path = trained_model_path(spark, tables_dir, "Logistic")
+def predict_and_export(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Submission of the Logistic model saved at ``model_path`` for the unlabelled passengers (see ``model_load``)."""
+    path = model_path or trained_model_path(spark, tables_dir, "Logistic")
     out = work_dir(spark, "exports", _input_key(spark, tables_dir), "Logistic")
     export_predictions(path, passenger_score(spark, tables_dir), out, R.LOGISTIC.prediction_col)
     return read_submission(spark, out)
 
 
-def predict_stacked_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submission of the saved stack for the unlabelled passengers."""
-    run = stack_for(spark, tables_dir)
+def predict_stacked_and_export(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Submission of the stack saved at ``model_path`` for the unlabelled passengers (see ``model_load``)."""
+    path = model_path or stack_for(spark, tables_dir).path(STACK_FOLDER)
     out = work_dir(spark, "exports", _input_key(spark, tables_dir), "MultiModels")
-    export_predictions(run.path(STACK_FOLDER), passenger_score(spark, tables_dir), out, R.MULTI_MODELS.prediction_col)
+    export_predictions(path, passenger_score(spark, tables_dir), out, R.MULTI_MODELS.prediction_col)
     return read_submission(spark, out)
 
 

@@ -6,13 +6,12 @@ table into typed passenger records with Spark's own CSV parser (``from_csv``)
 and keeps the physical line each record starts on, which a file-based CSV
 reader cannot report.
 
-Records spanning several lines (a line break inside a quoted field) are found
-without a per-file scan of all lines: only lines with an odd number of quote
-characters can open or close such a record, and they are rare. Those lines
-alone are ranked per file to pair each opening line with its closing line;
-the lines in between are enumerated per record and matched back to the line
-table by ``(file_name, line_no)``, an evenly distributed key. Only the lines
-of multi-line records are regrouped; every other line is a record as it is.
+A line break inside a quoted field joins lines to one record. A quote opens a
+field only at the field's start, so whether a line ends inside quotes depends on
+where it began. That is worked out for both cases from the line alone; the few
+lines where it matters are then chained, first within blocks of lines and then
+from block to block, so that a huge file is not one task. Only the lines of
+multi-line records are regrouped; every other line is a record as it is.
 """
 
 from __future__ import annotations
@@ -27,9 +26,11 @@ from lifeboat.schemas import PASSENGER_TRAIN
 QUOTE = '"'
 CRLF = "\r\n"
 BOM = "﻿"
-# Fields parsed per record. A passenger record has 12 columns; positions past
-# this bound are never mapped to a column (the field count is exact anyway).
-MAX_FIELDS = 16
+LINES_PER_BLOCK = 100_000
+# Fields parsed at least, so that surplus ones show beside a narrow header.
+LEAST_FIELDS = 16
+# Text that counts as a number; a cast alone would also take suffixes like ``30d``.
+NUMBER = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$"
 # Never matches real text, so only an empty unquoted field becomes null.
 NO_NULL_TEXT = "\u0000"
 
@@ -39,35 +40,71 @@ RECORD_COLUMNS = [f.name for f in PASSENGER_TRAIN.fields]
 RECORD_TYPES = {f.name: f.dataType.simpleString() for f in PASSENGER_TRAIN.fields}
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(QUOTE), F.lit("")))
+def _ends_inside(line: Column, inside: bool, sep: str) -> Column:
+    """Whether a line ends within quotes, if it begins inside or outside of them."""
+    quoted = '[^"]*+(?:""[^"]*+)*+'
+    rest = f"(?:(?!{_literal_pattern(sep)}).)*+"
+    field = f'(?:"{quoted}"{rest}|(?!"){rest})'
+    fields = f"(?:{field}{_literal_pattern(sep)})*+"
+    start = f'(?:{quoted}"{rest}{_literal_pattern(sep)}{fields}"{quoted}|{quoted})' if inside else f'{fields}"{quoted}'
+    return line.rlike(f"(?s)^{start}$")
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def _quote_states(lines: DataFrame, sep: str) -> DataFrame:
+    """The lines that open or close a quoted field across lines: ``(file_name,
+    line_no, block, opens)``."""
+    line = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BOM}", "")).otherwise(F.col("line"))
+    quoted = lines.filter(F.col("line").contains(QUOTE)).select(
+        "file_name",
+        "line_no",
+        F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
+        _ends_inside(line, False, sep).alias("from_outside"),
+        _ends_inside(line, True, sep).alias("from_inside"),
+    )
+    # Other lines end as they began. These end in one state whatever came
+    # before (``fixed``), or swap the state.
+    matter = quoted.filter(F.col("from_outside") | ~F.col("from_inside"))
+    fixed = F.col("from_outside") == F.col("from_inside")
+    so_far = Window.partitionBy("file_name", "block").orderBy("line_no")
+    counted = matter.withColumn("swaps", F.sum(F.when(fixed, 0).otherwise(1)).over(so_far))
+    last_fixed = F.last(F.when(fixed, F.struct(F.col("from_outside").cast("int").alias("state"), "swaps")), ignorenulls=True)
+    chained = counted.withColumn("fixed", last_fixed.over(so_far))
+    ends = chained.groupBy("file_name", "block").agg(F.max(F.struct("line_no", "swaps", "fixed")).alias("end"))
+    # The same chain from block to block gives the state each block begins in.
+    blocks = Window.partitionBy("file_name").orderBy("block")
+    flips = F.when(F.col("end.fixed").isNull(), F.col("end.swaps")).otherwise(0)
+    ends = ends.withColumn("flips", F.sum(flips).over(blocks))
+    state = (F.col("end.fixed.state") + F.col("end.swaps") - F.col("end.fixed.swaps")) % 2
+    known = F.last(F.when(F.col("end.fixed").isNotNull(), F.struct(state.alias("state"), "flips")), ignorenulls=True).over(blocks)
+    ends = ends.withColumn("known", known)
+    after = (F.coalesce("known.state", F.lit(0)) + F.col("flips") - F.coalesce("known.flips", F.lit(0))) % 2
+    ends = ends.withColumn("after", after)
+    begins = ends.select("file_name", "block", F.lag("after", 1, 0).over(blocks).alias("begin"))
+    here = chained.join(begins, ["file_name", "block"])
+    now = (F.coalesce("fixed.state", "begin") + F.col("swaps") - F.coalesce("fixed.swaps", F.lit(0))) % 2
+    states = here.withColumn("now", now).withColumn("before", F.coalesce(F.lag("now").over(so_far), "begin"))
+    return states.filter("now <> before").select("file_name", "line_no", "block", (F.col("now") == 1).alias("opens"))
+
+
+def assemble_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Physical lines -> ``(file_name, line_no, record)``, one row per CSV record.
 
     ``line_no`` is the line the record starts on; a multi-line record's text
     is its lines joined by CRLF. Header lines are kept (line 1); blank lines
     outside quotes come out as empty records. A quote left open at the end
-    of a file closes nothing: its line is a record by itself.
+    of a file closes nothing: each line from there on is a record by itself.
     """
     lines = lines.select("file_name", "line_no", "line")
-    odd = lines.filter(_quote_count(F.col("line")) % 2 == 1).select("file_name", "line_no")
-    per_file = Window.partitionBy("file_name").orderBy("line_no")
-    paired = odd.select(
+    changes = _quote_states(lines, sep)
+    inside = Window.partitionBy("file_name", "block").orderBy("line_no")
+    later = Window.partitionBy("file_name").orderBy("block").rowsBetween(1, Window.unboundedFollowing)
+    closing = F.when(~F.col("opens"), F.col("line_no"))
+    next_block = changes.groupBy("file_name", "block").agg(F.min(closing).alias("first")).select("file_name", "block", F.min("first").over(later).alias("later"))
+    paired = changes.withColumn("close_line", F.lead("line_no").over(inside)).filter("opens").join(next_block, ["file_name", "block"])
+    spans = paired.withColumn("close_line", F.coalesce("close_line", "later")).filter(F.col("close_line").isNotNull()).select(
         "file_name",
-        F.col("line_no").alias("open_line"),
-        F.row_number().over(per_file).alias("rank"),
-        F.lead("line_no").over(per_file).alias("close_line"),
-    ).filter(F.col("rank") % 2 == 1)
-    # A quote never closed in its file does not swallow the rest of the file
-    # into one field: its line stays a record of its own (its field count
-    # then usually sends it to quarantine) and the following lines parse as
-    # usual. Every regrouped record is thus bounded by a real closing quote.
-    spans = paired.filter(F.col("close_line").isNotNull()).select(
-        "file_name",
-        F.col("open_line").alias("start_line"),
-        F.explode(F.sequence(F.col("open_line"), F.col("close_line"))).alias("line_no"),
+        F.col("line_no").alias("start_line"),
+        F.explode(F.sequence(F.col("line_no"), F.col("close_line"))).alias("line_no"),
     )
     tagged = lines.join(spans, on=["file_name", "line_no"], how="left")
     single = tagged.filter(F.col("start_line").isNull()).select("file_name", "line_no", F.col("line").alias("record"))
@@ -81,11 +118,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return single.unionByName(multi)
 
 
-def file_headers(records: DataFrame, sep: str = ",") -> DataFrame:
-    """``(file_name, header)``: the first record of each file split into column names."""
-    head = records.filter(F.col("line_no") == F.lit(1))
+def file_headers(records: DataFrame, sep: str, width: int) -> DataFrame:
+    """``(file_name, header, positions)``: each file's column names, and where the
+    passenger columns stand among them (from 1; 0 when absent)."""
     text = F.regexp_replace(F.col("record"), f"^{BOM}", "")
-    return head.select("file_name", F.split(text, _literal_pattern(sep), -1).alias("header"))
+    names = F.slice(fields_array(parse_fields(text, sep, width), width), 1, field_count(text, sep))
+    named = records.filter(F.col("line_no") == F.lit(1)).select("file_name", names.alias("header"))
+    places = F.struct(*[F.array_position("header", F.lit(c)).cast("int").alias(c) for c in RECORD_COLUMNS])
+    return named.withColumn("positions", places)
 
 
 def _literal_pattern(sep: str) -> str:
@@ -94,37 +134,41 @@ def _literal_pattern(sep: str) -> str:
 
 def field_count(record: Column, sep: str = ",") -> Column:
     """Number of fields: separators outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, '"[^"]*+(?:""[^"]*+)*+"', "")
+    start = f'(^|{_literal_pattern(sep)})"[^"]*+(?:""[^"]*+)*+"'
+    unquoted = F.regexp_replace(record, start, "$1")
     seps = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit("")))
     return (seps / F.lit(len(sep))).cast("int") + F.lit(1)
 
 
-def parse_fields(record: Column, sep: str = ",") -> Column:
-    """The record parsed by Spark's CSV parser into a struct of ``MAX_FIELDS`` strings.
+def parse_fields(record: Column, sep: str, width: int) -> Column:
+    """The record parsed by Spark's CSV parser into a struct of ``width`` strings.
 
     Quote ``"``, a doubled quote inside quotes is one quote, a line break
     inside quotes belongs to the field, nothing is trimmed, and only an empty
     unquoted field is null. Missing trailing fields are null.
     """
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+    schema = ", ".join(f"f{i} string" for i in range(width))
     options = {"sep": sep, "quote": QUOTE, "escape": QUOTE, "nullValue": NO_NULL_TEXT, "mode": "PERMISSIVE"}
     return F.from_csv(record, schema, options)
 
 
-def fields_array(parsed: Column) -> Column:
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def fields_array(parsed: Column, width: int) -> Column:
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Data records with their file's header, raw fields and field count.
 
-    Output ``(file_name, line_no, header, n_header, fields, n_fields)``;
-    header lines and blank lines are not records. The header table has one
+    Output ``(file_name, line_no, record, header, positions, n_header, fields,
+    n_fields)``; as many fields are parsed as the widest header has, or more. Header lines and blank lines are not records. The header table has one
     row per file; adaptive execution broadcasts it when small and otherwise
     shuffles both sides on the file name.
     """
-    records = assemble_records(lines)
-    headers = file_headers(records, sep)
+    records = assemble_records(lines, sep)
+    first = lines.filter(F.col("line_no") == F.lit(1))
+    width = first.agg(F.max(F.size(F.split("line", _literal_pattern(sep), -1)))).first()[0]
+    width = max(width or 0, LEAST_FIELDS)
+    headers = file_headers(records, sep, width)
     data = records.filter((F.col("line_no") != F.lit(1)) & (F.col("record") != F.lit("")))
     # The parse result comes out of a generator (``inline`` of a one-element
     # array). Filters on fields derived from it cannot be pushed below a
@@ -134,11 +178,13 @@ def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     parsed = joined.select(
         "file_name",
         "line_no",
+        "record",
         "header",
+        "positions",
         F.inline(
             F.array(
                 F.struct(
-                    parse_fields(F.col("record"), sep).alias("parsed"),
+                    parse_fields(F.col("record"), sep, width).alias("parsed"),
                     field_count(F.col("record"), sep).alias("n_fields"),
                 )
             )
@@ -147,17 +193,22 @@ def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     return parsed.select(
         "file_name",
         "line_no",
+        "record",
         "header",
+        "positions",
         F.size("header").alias("n_header"),
-        fields_array(F.col("parsed")).alias("fields"),
+        fields_array(F.col("parsed"), width).alias("fields"),
         "n_fields",
     )
 
 
 def raw_field(name: str) -> Column:
     """The text of column ``name`` by its position in the record's header; null when absent."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when((pos > 0) & (pos <= F.lit(MAX_FIELDS)), F.element_at(F.col("fields"), pos.cast("int")))
+    return F.get("fields", F.col("positions")[name] - 1)
+
+
+def _as_type(raw: Column, kind: str) -> Column:
+    return F.when(raw.rlike(NUMBER), raw.try_cast(kind)) if kind == "double" else raw.try_cast(kind)
 
 
 def typed_field(name: str, null_texts: Sequence[str] = ()) -> Column:
@@ -168,7 +219,7 @@ def typed_field(name: str, null_texts: Sequence[str] = ()) -> Column:
     kind = RECORD_TYPES[name]
     if kind == "string":
         return raw.alias(name)
-    return raw.try_cast(kind).alias(name)
+    return _as_type(raw, kind).alias(name)
 
 
 def _is_filled(raw: Column) -> Column:
@@ -181,7 +232,7 @@ def bad_reason(n_fields: Column | None = None) -> Column:
     for name in INTEGER_COLUMNS + NUMBER_COLUMNS:
         kind = RECORD_TYPES[name]
         raw = raw_field(name)
-        reason = reason.when(_is_filled(raw) & raw.try_cast(kind).isNull(), F.lit(f"not_{kind}:{name}"))
+        reason = reason.when(_is_filled(raw) & _as_type(raw, kind).isNull(), F.lit(f"not_{kind}:{name}"))
     return reason
 
 

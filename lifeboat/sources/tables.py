@@ -10,6 +10,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifeboat import __version__
 from lifeboat.schemas import TABLE_SCHEMAS
@@ -42,15 +43,17 @@ def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
-    """A short stable key for the files behind tables ``names`` of ``tables_dir``.
+    """A short stable key for the contents of tables ``names`` of ``tables_dir``.
 
     Outputs derived from these tables are stored under this key, so a rerun
-    on the same input replaces them and a different input (or another
-    version of this library) never reuses them. Files rewritten in place
-    under the same names keep the key; write new inputs to new files.
+    on the same rows finds or replaces them, and changed rows (or another
+    version of this library) never reuse them, also where a table was rewritten
+    in place. Row hashes are combined in Spark, in any order.
     """
-    files: list[str] = []
+    marks = []
     for name in names:
-        files += sorted(spark.read.parquet(table_path(tables_dir, name)).inputFiles())
-    text = "\n".join([__version__, os.path.abspath(tables_dir), *names, *files])
+        row = F.xxhash64(*TABLE_SCHEMAS[name].names)
+        total = F.sum(row.cast("decimal(20,0)"))
+        marks.append(read_table(spark, tables_dir, name).agg(F.count("*"), F.bit_xor(row), total).first())
+    text = "\n".join([__version__, *names, *(str(tuple(mark)) for mark in marks)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]

@@ -50,3 +50,9 @@ def test_command_line_train_and_predict(spark, tmp_path):
     rows = read_submission(spark, out)
     assert rows.count() == spark.read.parquet(os.path.join(d, "passenger_score.parquet")).count()
     assert {r.Survived for r in rows.select("Survived").distinct().collect()} <= {0, 1}
+
+
+def test_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("Survived,PassengerId,Age,Extra\n1,77,NA,x\n0,78,30,y\n")
+    df = read_passengers_csv(spark, str(tmp_path / "swapped.csv"), null_value="NA")
+    assert [(r.PassengerId, r.Survived, r.Age, r.Name) for r in df.collect()] == [(77, 1, None, None), (78, 0, 30.0, None)]

@@ -162,3 +162,14 @@ def test_glm_baseline_cuts_log_odds(raw, spark, tmp_path):
     model = glm_jobs.fitted_glm(raw)
     expect = sorted((r.PassengerId, int(r.log_odds > 0.5)) for r in glm_jobs.score_glm(model, score).collect())
     assert written == expect
+
+
+def test_a_named_model_is_loaded_and_scores_nan_rows(spark, tmp_path):
+    raw = training_jobs.passenger_train(spark, tables_dir())
+    path = str(tmp_path / "named")
+    training_jobs.train_and_evaluate_rows(raw, "Logistic", path)
+    odd = raw.drop("Survived").limit(5).withColumn("Age", F.lit(float("nan")))
+    assert training_jobs.score_features(training_jobs.load_model(path), odd, "Logistic-prediction").count() == 5
+    assert training_jobs.model_load(spark, tables_dir(), model_path=path).count() > 0
+    with pytest.raises(Exception):
+        training_jobs.predict_and_export(spark, tables_dir(), model_path=str(tmp_path / "missing"))
