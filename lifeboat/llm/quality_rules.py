@@ -74,12 +74,12 @@ def with_quality(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.coalesce(_repeated_words("_windows", "_ordered"), F.lit(0)),
         "n_characters": F.length("_text"),
     }
-    # a generated column is computed once: filters on it can't be moved below, into the expressions above
-    once = F.explode(F.array(F.struct(*(c.cast("long").alias(name) for name, c in counts.items()))))
-    counted = ready.withColumn("quality", once)
+    counted = ready.withColumn("_counts", F.struct(*(c.cast("long").alias(name) for name, c in counts.items()))).drop("_text", "_words", "_windows", "_ordered", "_lines")
+    # filters on a generated column can't be moved below it, where they would repeat the counting
+    counted = counted.withColumn("quality", F.explode(F.array("_counts"))).drop("_counts")
     n, repeated = F.col("quality.n_words"), F.col("quality.n_repeat_words")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    return counted.withColumn("quality", F.col("quality").withField("base_failed", failed)).drop("_text", "_words", "_windows", "_ordered", "_lines")
+    return counted.withColumn("quality", F.col("quality").withField("base_failed", failed))
 
 
 def _share(measure: Measure) -> Column:
