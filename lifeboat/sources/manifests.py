@@ -118,11 +118,15 @@ def assemble_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     return single.unionByName(multi)
 
 
-def file_headers(records: DataFrame, sep: str, width: int) -> DataFrame:
+def file_headers(records: DataFrame, sep: str) -> DataFrame:
     """``(file_name, header, positions)``: each file's column names, and where the
     passenger columns stand among them (from 1; 0 when absent)."""
     text = F.regexp_replace(F.col("record"), f"^{BOM}", "")
-    names = F.slice(fields_array(parse_fields(text, sep, width), width), 1, field_count(text, sep))
+    mark = _literal_pattern(sep)
+    field = f'(?s){mark}("[^"]*+(?:""[^"]*+)*+"|(?:(?!{mark}).)*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(field), F.lit(1))
+    inner = lambda name: F.replace(F.regexp_extract(name, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit(QUOTE))
+    names = F.transform(fields, lambda name: F.when(name.startswith(QUOTE) & name.endswith(QUOTE), inner(name)).otherwise(name))
     named = records.filter(F.col("line_no") == F.lit(1)).select("file_name", names.alias("header"))
     places = F.struct(*[F.array_position("header", F.lit(c)).cast("int").alias(c) for c in RECORD_COLUMNS])
     return named.withColumn("positions", places)
@@ -168,7 +172,7 @@ def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
     first = lines.filter(F.col("line_no") == F.lit(1))
     width = first.agg(F.max(F.size(F.split("line", _literal_pattern(sep), -1)))).first()[0]
     width = max(width or 0, LEAST_FIELDS)
-    headers = file_headers(records, sep, width)
+    headers = file_headers(records, sep)
     data = records.filter((F.col("line_no") != F.lit(1)) & (F.col("record") != F.lit("")))
     # The parse result comes out of a generator (``inline`` of a one-element
     # array). Filters on fields derived from it cannot be pushed below a
