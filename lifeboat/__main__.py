@@ -4,6 +4,8 @@ Commands:
 
 * ``train --recipe GBT --train PATH --model OUT``: fit a recipe on labelled
   passengers (key-hash 70/30 split), print hold-out metrics, save the model.
+  Several names (``--recipe GBT,Logistic``) are fitted as one pipeline, whose
+  prediction is the last one's.
 * ``stack --train PATH --model OUT``: fit the three base recipes and the
   stacked perceptron; print the hold-out report; save everything under OUT.
 * ``predict --model PATH --score PATH --out DIR``: score unlabelled
@@ -11,7 +13,8 @@ Commands:
 * ``glm --train PATH --score PATH --out DIR``: the v1 job.
 
 Input paths ending in ``.csv`` (or folders given with ``--csv``) are read as
-passenger CSV; anything else as parquet.
+passenger CSV, with ``--null-value`` (such as ``NA``) as a missing value;
+anything else as parquet.
 """
 
 from __future__ import annotations
@@ -21,17 +24,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifeboat.models.recipes import MULTI_MODELS
 from lifeboat.models.storage import load_model
 from lifeboat.plans.glm_jobs import run_glm_baseline
-from lifeboat.plans.training_jobs import export_predictions, train_and_evaluate_rows, train_stack
+from lifeboat.plans.training_jobs import export_predictions, train_and_evaluate_rows, train_several_rows, train_stack
 from lifeboat.schemas import PASSENGER_SCORE, PASSENGER_TRAIN
 from lifeboat.sources.csv_files import read_passengers_csv
 
 
-def _read(spark: SparkSession, path: str, labelled: bool, force_csv: bool) -> DataFrame:
-    if force_csv or path.endswith(".csv"):
-        return read_passengers_csv(spark, path, labelled=labelled)
+def _read(spark: SparkSession, path: str, labelled: bool, args: argparse.Namespace) -> DataFrame:
+    if args.csv or path.endswith(".csv"):
+        return read_passengers_csv(spark, path, labelled=labelled, null_value=args.null_value)
     return spark.read.schema(PASSENGER_TRAIN if labelled else PASSENGER_SCORE).parquet(path)
 
 
@@ -56,32 +58,33 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--out", required=True)
     for q in (t, s, p, g):
         q.add_argument("--csv", action="store_true", help="read inputs as passenger CSV")
+        q.add_argument("--null-value", default="", help="text that stands for a missing value in CSV inputs")
         q.add_argument("--ui", action="store_true", help="start the Spark web UI")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"lifeboat-{args.command}")
     spark = builder.config("spark.ui.enabled", str(args.ui).lower()).getOrCreate()
     if args.command == "train":
-        _, row = train_and_evaluate_rows(_read(spark, args.train, True, args.csv), args.recipe, args.model)
+        raw, names = _read(spark, args.train, True, args), args.recipe.split(",")
+        _, row = train_several_rows(raw, names, args.model) if names[1:] else train_and_evaluate_rows(raw, names[0], args.model)
         print(dict(zip(["recipe", "n_train", "n_test", "accuracy", "precision", "recall", "f1"], row)))
     elif args.command == "stack":
-        run = train_stack(_read(spark, args.train, True, args.csv), args.model)
+        run = train_stack(_read(spark, args.train, True, args), args.model)
         spark.read.parquet(os.path.join(run.folder, "report")).show(truncate=False)
     elif args.command == "predict":
         col = args.prediction_col or _prediction_col(args.model)
-        export_predictions(args.model, _read(spark, args.score, False, args.csv), args.out, col)
+        export_predictions(args.model, _read(spark, args.score, False, args), args.out, col)
     elif args.command == "glm":
-        train = _read(spark, args.train, True, args.csv)
-        acc, path = run_glm_baseline(train, _read(spark, args.score, False, args.csv), args.out)
+        train = _read(spark, args.train, True, args)
+        acc, path = run_glm_baseline(train, _read(spark, args.score, False, args), args.out)
         print(f"training accuracy {acc}; predictions in {path}")
 
 
 def _prediction_col(model_path: str) -> str:
-    """The prediction column of a saved recipe or stack, from its last stage."""
+    """The prediction column of a saved recipe, stack or pipeline, from its last stage."""
     last = load_model(model_path).stages[-1]
     est = last.bestModel if hasattr(last, "bestModel") else last
-    name = est.getOrDefault("predictionCol")
-    return name if name else MULTI_MODELS.prediction_col
+    return est.getOrDefault("predictionCol") if est.hasParam("predictionCol") else "prediction"
 
 
 if __name__ == "__main__":

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from lifeboat.functions import (
     token_count,
 )
 from lifeboat.operators.impute import sentinel_mean_fill
+from lifeboat.operators.repeats import repeat_rows
 
 FEATURE_TABLE_COLUMNS = [
     "id", "pclass", "sex", "age", "sibsp", "parch", "fare", "cabin",
@@ -56,7 +56,7 @@ def label_projection(df: DataFrame) -> DataFrame:
     return df.select(F.col("PassengerId").alias("id"), F.col("Survived").alias("label"))
 
 
-def feature_table(df: DataFrame, carry: Sequence[str] = (), mean_by: str | None = None) -> DataFrame:
+def feature_table(df: DataFrame, carry: Sequence[str] = (), mean_by: str | None = None, mean_of: DataFrame | None = None) -> DataFrame:
     """Raw passenger rows -> the 14-column v2 feature table, one row per input row.
 
     ``pclass``, ``sibsp``, ``parch`` and ``fare`` turn null into 0.0; the age
@@ -64,11 +64,12 @@ def feature_table(df: DataFrame, carry: Sequence[str] = (), mean_by: str | None
     input only. ``carry`` names input columns to pass through unchanged after
     the features (a label, a file name). With ``mean_by`` the age mean is
     taken per value of that column (each landed file its own batch) through
-    a grouped aggregate joined back on it, instead of over the whole input.
+    a grouped aggregate joined back on it, instead of over the whole input;
+    with ``mean_of`` it is that table's age mean.
     """
     family = family_size("SibSp", "Parch")
     if mean_by is None:
-        age = sentinel_mean_fill(F.col("Age"), df)
+        age = sentinel_mean_fill(F.col("Age"), df if mean_of is None else mean_of)
     else:
         zero_filled = F.coalesce(F.col("Age").cast("double"), F.lit(0.0))
         means = df.groupBy(mean_by).agg(F.avg(zero_filled).alias("__age_mean"))
@@ -106,8 +107,7 @@ def join_features_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """
     counts = labels.groupBy("id", "label").agg(F.count(F.lit(1)).alias("__n"))
     joined = features.join(counts, on="id", how="inner")
-    repeated = joined.select("*", F.explode(F.array_repeat(F.lit(0), F.col("__n").cast("int"))).alias("__copy"))
-    return repeated.drop("__n", "__copy")
+    return repeat_rows(joined, "__n")
 
 
 def labelled_features(raw: DataFrame) -> DataFrame:
@@ -123,11 +123,6 @@ def vector_columns(df: DataFrame, columns: Sequence[str], key: str = "id") -> Da
     )
 
 
-def vector_as_array(df: DataFrame, vector_col: str, key: str = "id") -> DataFrame:
-    """Key and a model vector column expanded to ``array<double>``."""
-    return df.select(F.col(key), vector_to_array(F.col(vector_col)).alias("features"))
-
-
 FEATURE_ROWS_SQL = """
 WITH r AS (
   SELECT *, coalesce(Age, 0.0) AS a0,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeboat.functions import round_half_up
+from lifeboat.operators.repeats import repeat_rows
 
 
 def _count_if(cond: Column, weight: Column) -> Column:
@@ -35,8 +36,7 @@ def scored_pairs(scored: DataFrame, train: DataFrame) -> DataFrame:
     )
     logged = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("prediction"))
     joined = logged.join(labels, on="PassengerId", how="inner")
-    repeated = joined.select("*", F.explode(F.array_repeat(F.lit(0), F.col("__n").cast("int"))).alias("__copy"))
-    return repeated.select("run_id", "PassengerId", "prediction", "label")
+    return repeat_rows(joined, "__n").select("run_id", "PassengerId", "prediction", "label")
 
 
 def correct_predictions(pairs: DataFrame) -> DataFrame:
@@ -174,20 +174,15 @@ def binary_report(pairs: DataFrame, group: list[str], prediction: str = "predict
 def weighted_f1(weighted: DataFrame, group: str = "run_id") -> DataFrame:
     """Per-class F1 weighted by class frequency among labels (the tuning objective).
 
-    Each weighted pair feeds two class rows: its label's (for the class's
-    true count and hits) and its prediction's (for the class's predicted
-    count). A class that only occurs as a prediction has weight 0.
+    Pairs are first counted per score and label. Each count feeds two class rows:
+    its label's (for the class's true count and hits) and its prediction's (for
+    the class's predicted count). A class that only occurs as a prediction has weight 0.
     """
-    s, y, w = F.col("score"), F.col("label"), F.col("w")
-    by_label = weighted.select(
-        F.col(group), y.alias("cls"), w.alias("n_true"),
-        F.when(s == y, w).otherwise(F.lit(0)).alias("hits"), F.lit(0).cast("bigint").alias("n_pred"),
-    )
-    by_pred = weighted.select(
-        F.col(group), s.alias("cls"), F.lit(0).cast("bigint").alias("n_true"),
-        F.lit(0).cast("bigint").alias("hits"), w.alias("n_pred"),
-    )
-    per_class = by_label.unionByName(by_pred).groupBy(group, "cls").agg(
+    counts = weighted.groupBy(group, "score", "label").agg(F.sum("w").alias("w"))
+    s, y, w, none = F.col("score"), F.col("label"), F.col("w"), F.lit(0).cast("bigint")
+    as_label = F.struct(y.alias("cls"), w.alias("n_true"), F.when(s == y, w).otherwise(none).alias("hits"), none.alias("n_pred"))
+    as_prediction = F.struct(s.alias("cls"), none.alias("n_true"), none.alias("hits"), w.alias("n_pred"))
+    per_class = counts.select(group, F.inline(F.array(as_label, as_prediction))).groupBy(group, "cls").agg(
         F.sum("n_true").alias("n_true"), F.sum("hits").alias("hits"), F.sum("n_pred").alias("n_pred")
     )
     prec = F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("n_pred")), F.lit(0.0))
@@ -240,8 +235,8 @@ def _highest_cut(prob: Column, steps: int) -> Column:
 def threshold_curve_binned(weighted: DataFrame, steps: int = 100, group: str = "run_id") -> DataFrame:
     """Precision and recall at the fixed cuts t = k/steps, k = 0..steps.
 
-    Each pair is reduced to the highest cut it passes, counted per (run, cut),
-    then running sums from the top cut down give tp and fp at every cut. The
+    Each pair is reduced to the highest cut it passes, counted per (run, cut);
+    the counts at or above a cut add up to its tp and fp. The
     output has ``steps + 1`` rows per run whatever the data size.
     """
     s = F.col("score")
@@ -250,14 +245,12 @@ def threshold_curve_binned(weighted: DataFrame, steps: int = 100, group: str = "
         F.sum(F.when(F.col("label") == F.lit(1.0), F.col("w")).otherwise(F.lit(0))).alias("pos"),
         F.sum(F.when(F.col("label") != F.lit(1.0), F.col("w")).otherwise(F.lit(0))).alias("neg"),
     )
-    runs = per_cut.groupBy(group).agg(F.sum("pos").alias("all_pos"))
-    grid = runs.select(F.col(group), "all_pos", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
-    dense = grid.join(per_cut, on=[group, "k"], how="left").fillna(0, subset=["pos", "neg"])
-    down = Window.partitionBy(group).orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tp = F.sum("pos").over(down).cast("bigint")
-    fp = F.sum("neg").over(down).cast("bigint")
-    curve = dense.select(F.col(group), (F.col("k") / F.lit(float(steps))).alias("threshold"),
-                         tp.alias("tp"), fp.alias("fp"), "all_pos")
+    # At most ``steps + 2`` counts per run, so they fit in one row.
+    runs = per_cut.groupBy(group).agg(F.sum("pos").alias("all_pos"), F.collect_list(F.struct("k", "pos", "neg")).alias("cuts"))
+    grid = runs.select(group, "all_pos", "cuts", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
+    passed = F.filter("cuts", lambda c: c.k >= F.col("k"))
+    total = lambda name: F.aggregate(passed, F.lit(0).cast("bigint"), lambda so_far, c: so_far + c[name])
+    curve = grid.select(group, (F.col("k") / F.lit(float(steps))).alias("threshold"), total("pos").alias("tp"), total("neg").alias("fp"), "all_pos")
     return curve.select(
         group,
         "threshold",

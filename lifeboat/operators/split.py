@@ -35,16 +35,6 @@ def key_hash_side(
     return F.when(key_hash_bucket(key, seed) < F.lit(train_percent), F.lit(TRAIN)).otherwise(F.lit(TEST))
 
 
-def with_side(df: DataFrame, key: str, seed: int = presets.SPLIT_SEED) -> DataFrame:
-    return df.withColumn("side", key_hash_side(F.col(key), seed))
-
-
-def key_hash_split(df: DataFrame, key: str, seed: int = presets.SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """(train, test) sides of ``df`` by key hash."""
-    side = key_hash_side(F.col(key), seed)
-    return df.filter(side == F.lit(TRAIN)), df.filter(side == F.lit(TEST))
-
-
 def split_sides(df: DataFrame, key: str = "PassengerId", seed: int = presets.SPLIT_SEED) -> DataFrame:
     """One row per distinct key with its side."""
     return df.select(key).distinct().select(F.col(key), key_hash_side(F.col(key), seed).alias("side"))

@@ -129,17 +129,17 @@ def score_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Features are the v2 codes of the labelled rows (age mean over all rows).
     A run's population is its distinct scored keys joined to every labelled
-    row of the key. Both sides are unpivoted to (feature, value) and
-    aggregated in one grouped pass each; the two small results are joined.
+    row of the key. Both sides are unpivoted to (feature, value), the runs' only
+    after their join, and aggregated in one grouped pass each; the two small results are joined.
     """
     ft = feature_table(passenger_train(spark, tables_dir))
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in RATE_FEATURES])
-    long = ft.select(F.col("id").alias("PassengerId"), F.inline(pairs))
-    table = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("table_rows"))
+    table = ft.select(F.inline(pairs)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("table_rows"))
     table_total = F.sum("table_rows").over(Window.partitionBy("feature"))
     table = table.select("feature", "value", (F.col("table_rows") / table_total).alias("table_share"))
     keys = scored_rows(spark, tables_dir).select("run_id", "PassengerId").distinct()
-    per_run = keys.join(long, on="PassengerId", how="inner").groupBy("run_id", "feature", "value").agg(
+    scored = keys.join(ft.withColumnRenamed("id", "PassengerId"), on="PassengerId", how="inner")
+    per_run = scored.select("run_id", F.inline(pairs)).groupBy("run_id", "feature", "value").agg(
         F.count(F.lit(1)).alias("run_rows")
     )
     run_total = F.sum("run_rows").over(Window.partitionBy("run_id", "feature"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.functions import threshold_classify as _threshold, truncate_to_int
-from lifeboat.operators import metrics, votes
+from lifeboat.operators import metrics, run_comparison, votes
 from lifeboat.sources.tables import passenger_train, scored_rows
 
 
@@ -57,6 +57,11 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.evaluation_report(_confusion(spark, tables_dir))
 
 
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the accuracy of every two logged runs really differs on the passengers that both scored."""
+    return run_comparison.compare_runs(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
+
+
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = metrics.weighted_pairs(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
     return metrics.weighted_f1(w)

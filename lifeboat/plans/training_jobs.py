@@ -50,6 +50,21 @@ def holdout_metrics(scored: DataFrame, prediction_col: str) -> tuple:
     return (r["n"], r["accuracy"], r["precision"], r["recall"], r["f1"])
 
 
+def holdout_metrics_by_recipe(scored: DataFrame, recipes: list[R.Recipe]) -> dict[str, tuple]:
+    """``holdout_metrics`` of several recipes whose predictions stand side by side, in one pass."""
+    votes = [F.struct(F.lit(r.name).alias("recipe"), round_half_up(r.prediction_col).alias("prediction")) for r in recipes]
+    report = binary_report(scored.select("label", F.inline(F.array(*votes))), group=["recipe"]).collect()
+    nothing = {r.name: (0, None, None, None, None) for r in recipes}
+    return nothing | {r["recipe"]: (r["n"], r["accuracy"], r["precision"], r["recall"], r["f1"]) for r in report}
+
+
+def model_rows(raw: DataFrame, recipes: list[R.Recipe]) -> DataFrame:
+    """Training rows with only the features that ``recipes`` read."""
+    known = training_rows(raw)
+    inputs = dict.fromkeys(name for r in recipes for name in r.inputs if name in known.columns)
+    return known.select("id", "label", "side", *(name for name in inputs if name != "id"))
+
+
 def _report_row(name: str, n_train: int, metrics: tuple) -> tuple:
     n_test, acc, prec, rec, f1 = metrics
     return (name, n_train, n_test, acc, prec, rec, f1)
@@ -72,7 +87,7 @@ def train_and_evaluate_rows(
         save_model(run.stack, model_path)
         report = raw.sparkSession.read.parquet(run.path("report"))
         return run.stack, tuple(report.filter(F.col("recipe") == recipe.name).first())
-    rows = stable(training_rows(raw))
+    rows = stable(model_rows(raw, [recipe]))
     try:
         counts = side_counts(rows)
         model = fit_recipe(recipe, fitting_rows(rows), parallelism)
@@ -83,6 +98,20 @@ def train_and_evaluate_rows(
     return model, _report_row(recipe.name, counts.get("train", 0), metrics)
 
 
+def train_several_rows(raw: DataFrame, names: list[str], model_path: str) -> tuple[PipelineModel, tuple]:
+    """Fit several recipes as one pipeline, save it, and measure its last one on the test side."""
+    pipeline = multi_recipe_pipeline(names)
+    rows = stable(model_rows(raw, [R.recipe(name) for name in names]))
+    try:
+        counts = side_counts(rows)
+        model = pipeline.fit(fitting_rows(rows))
+        save_model(model, model_path)
+        metrics = holdout_metrics(model.transform(holdout_rows(rows)), "prediction")
+    finally:
+        release(rows)
+    return model, _report_row(",".join(names), counts.get("train", 0), metrics)
+
+
 def train_and_evaluate(
     spark: SparkSession, tables_dir: str, recipe: str = "Logistic", save_name: str = "model"
 ) -> DataFrame:
@@ -133,7 +162,7 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
     tuning grid of every recipe under ``folder``.
     """
     spark = raw.sparkSession
-    rows = stable(training_rows(raw))
+    rows = stable(model_rows(raw, R.BASE_RECIPES))
     try:
         counts = side_counts(rows)
         train, test = fitting_rows(rows), holdout_rows(rows)
@@ -146,11 +175,8 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
         stack = fit_stack(base, train, parallelism)
         grid += grid_rows(R.MULTI_MODELS, meta_model(stack))
         save_model(stack, os.path.join(folder, STACK_FOLDER))
-        scored = stack.transform(test)
-        report = [
-            _report_row(r.name, counts.get("train", 0), holdout_metrics(scored, r.prediction_col))
-            for r in [*R.BASE_RECIPES, R.MULTI_MODELS]
-        ]
+        measured = holdout_metrics_by_recipe(stack.transform(test), [*R.BASE_RECIPES, R.MULTI_MODELS])
+        report = [_report_row(name, counts.get("train", 0), metrics) for name, metrics in measured.items()]
     finally:
         release(rows)
     spark.createDataFrame(grid, GRID_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "grid"))

@@ -29,8 +29,3 @@ def write_submission(df: DataFrame, path: str, single_file: bool = False) -> str
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(SUBMISSION_SCHEMA).csv(path)
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Any table as a headed CSV folder, replacing earlier output."""
-    return write_submission(df, path, single_file)

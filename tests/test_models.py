@@ -118,8 +118,29 @@ def test_missing_model_path_is_an_error(tmp_path):
         load_model(str(tmp_path / "nothing-here"))
 
 
-def test_stack_laws(raw, tmp_path, spark):
-    run = training_jobs.train_stack(raw, str(tmp_path / "stack"), parallelism=8)
+@pytest.fixture(scope="module")
+def run(raw, tmp_path_factory):
+    return training_jobs.train_stack(raw, str(tmp_path_factory.mktemp("stack")), parallelism=8)
+
+
+def test_recipes_are_ranked_beside_baselines(spark, run, monkeypatch):
+    monkeypatch.setattr(training_jobs, "stack_for", lambda *_: run)
+    ranked = {r.recipe: r for r in training_jobs.compare_recipes(spark, tables_dir()).collect()}
+    assert set(ranked) == {"GBT", "MLP", "Logistic", "MultiModels", "GLM", "majority", "sex_rule"}
+    assert len({(r.n_train, r.n_test) for r in ranked.values()}) == 1
+    assert all(ranked[name].accuracy > ranked["majority"].accuracy for name in ("GBT", "MLP", "Logistic", "MultiModels", "GLM"))
+    assert all(r.accuracy_rank == 1 + sum(x.accuracy > r.accuracy for x in ranked.values()) for r in ranked.values())
+
+
+def test_stack_answers_each_vote_once(spark, run, raw, monkeypatch):
+    monkeypatch.setattr(training_jobs, "stack_for", lambda *_: run)
+    rows = training_jobs.stacked_fit(spark, tables_dir()).collect()
+    assert len({r[:3] for r in rows}) == len(rows) <= 8
+    assert sum(r.n_rows for r in rows) == fitting_rows(training_rows(raw)).count()
+    assert all(r.prediction == r.mlp_vote for r in rows if r.mlp_vote == r.gbt_vote == r.logistic_vote)
+
+
+def test_stack_laws(raw, run, spark):
     report = {r.recipe: r for r in spark.read.parquet(run.path("report")).collect()}
     assert set(report) == {"GBT", "MLP", "Logistic", "MultiModels"}
     assert len({(r.n_train, r.n_test) for r in report.values()}) == 1

@@ -21,6 +21,13 @@ def test_run_report_scans_each_table_once(spark):
     assert "BatchEvalPython" not in plan
 
 
+def test_run_curves_join_once(spark):
+    for job in (run_metrics.weighted_f1, run_metrics.threshold_curve_binned):
+        plan = _plan(job(spark, tables_dir("sf0.001")))
+        assert plan.count("scored_rows.parquet") == 1 and plan.count("passenger_train.parquet") == 1
+        assert plan.count("Join") == 1
+
+
 def test_run_filter_reaches_the_scan(spark):
     plan = _plan(run_metrics.vector_stack(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [In(run_id" in plan or "PushedFilters: [IsNotNull(prediction), In(run_id" in plan
