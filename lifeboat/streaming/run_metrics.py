@@ -2,10 +2,9 @@
 
 Logged rows join a static table of label counts per passenger (one row per
 key and label), hash-partitioned by key with the session's shuffle partition
-count and cached: every micro-batch then shuffles only its new rows to meet
-the cached partitions, never the static side again. The confusion counts per
-run are a streaming
-aggregate whose running totals live in the checkpointed state store. Each
+count and checkpointed: every micro-batch then shuffles only its new rows to meet
+the written partitions, never the static side again, and Spark removes them once
+the stream is gone. The confusion counts per run are a streaming aggregate whose running totals live in the checkpointed state store. Each
 micro-batch writes the complete current table under its batch id; readers
 take the latest batch.
 """
@@ -14,18 +13,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lifeboat.functions import round_half_up
 from lifeboat.operators.metrics import confusion_aggregate, evaluation_report, label_counts
+from lifeboat.session import work_dir
 
 
 def running_confusion(scored: DataFrame, train: DataFrame) -> DataFrame:
     n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labels = label_counts(train).repartition(n, "PassengerId").persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(train.sparkSession)
+    labels = label_counts(train).repartition(n, "PassengerId").checkpoint()
     logged = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("score")).filter(
         F.col("score").isNotNull()
     )

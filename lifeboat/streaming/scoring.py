@@ -33,7 +33,8 @@ def score_files(lines: DataFrame, model: PipelineModel, prediction_col: str) ->
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, prediction_col: str, out_dir: str) -> None:
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = score_files(batch, model, prediction_col)
+        # a file's predictions go to one output file, or to several where they are many
+        rows = score_files(batch, model, prediction_col).hint("rebalance", "file_name")
         rows.write.mode("overwrite").partitionBy("file_name").options(**CSV_OPTIONS).csv(
             os.path.join(out_dir, f"batch_id={batch_id}")
         )
