@@ -22,24 +22,27 @@ from lifeboat.sources import manifests as mf
 from lifeboat.sources.csv_sink import CSV_OPTIONS, SUBMISSION_SCHEMA
 
 
-def score_files(lines: DataFrame, model: PipelineModel, prediction_col: str) -> DataFrame:
-    """``(file_name, PassengerId, Survived)`` for every good record of the test files in ``lines``."""
-    records = good_records(lines.filter(mf.file_kind("test")))
+def score_records(records: DataFrame, model: PipelineModel, prediction_col: str) -> DataFrame:
+    """``(file_name, PassengerId, Survived)`` for every one of ``records``, the typed records of whole files."""
     features = feature_table(records, carry=["file_name"], mean_by="file_name")
     scored = model.transform(features)
     return scored.select("file_name", F.col("id").alias("PassengerId"), F.col(prediction_col).try_cast("int").alias("Survived"))
 
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, prediction_col: str, out_dir: str) -> None:
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    """Score one micro-batch of whole files. Its lines and its records are each
+    read more than once, so both are cached for the duration of the batch."""
+    lines = batch.filter(mf.file_kind("test")).persist(StorageLevel.MEMORY_AND_DISK)
+    records = good_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # a file's predictions go to one output file, or to several where they are many
-        rows = score_files(batch, model, prediction_col).hint("rebalance", "file_name")
+        rows = score_records(records, model, prediction_col).hint("rebalance", "file_name")
         rows.write.mode("overwrite").partitionBy("file_name").options(**CSV_OPTIONS).csv(
             os.path.join(out_dir, f"batch_id={batch_id}")
         )
     finally:
-        batch.unpersist()
+        records.unpersist()
+        lines.unpersist()
 
 
 def start_manifest_scoring(
