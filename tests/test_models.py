@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from lifeboat.__main__ import _prediction_col
 from lifeboat.models import recipes as R
 from lifeboat.models.glm import LOG_ODDS_COL, PROBABILITY_COL, coefficients, fit_glm
 from lifeboat.models.storage import load_model
@@ -174,6 +175,16 @@ def test_multi_recipe_pipeline(raw):
     assert scored.count() == rows.count()
 
 
+def test_several_recipes_are_saved_as_one_pipeline(raw, tmp_path):
+    path = str(tmp_path / "several")
+    model, (name, _, n_test, accuracy, *_) = training_jobs.train_several_rows(raw, ["GBT", "Logistic"], path)
+    test = holdout_rows(training_rows(raw))
+    assert name == "GBT,Logistic" and n_test == test.count() and accuracy > 0.5
+    assert _prediction_col(path) == "prediction"
+    again = load_model(path).transform(test).select("id", "prediction").collect()
+    assert sorted(again) == sorted(model.transform(test).select("id", "prediction").collect())
+
+
 def test_glm_baseline_cuts_log_odds(raw, spark, tmp_path):
     score = spark.read.parquet(tables_dir("sf0.001") + "/passenger_score.parquet")
     acc, path = glm_jobs.run_glm_baseline(raw, score, str(tmp_path / "glm"))
