@@ -104,5 +104,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words follow from those around them, by a model of all documents."""
     docs = table(spark, tables_dir, "documents")
-    frequent = pseudo_likelihood.frequent_words(docs)
-    return pseudo_likelihood.scored(docs, frequent, pseudo_likelihood.train(docs, frequent))
+    counts = pseudo_likelihood.word_counts(docs)
+    frequent = pseudo_likelihood.frequent_words(counts)
+    return pseudo_likelihood.scored(docs, counts, frequent, pseudo_likelihood.train(docs, frequent))
