@@ -20,20 +20,22 @@ MAX_REPEATED_PERCENT = 50
 
 @dataclass(frozen=True)
 class Measure:
-    """A share of a text, and how far above the usual it may lie."""
+    """A share of a text, and how much of it may be chance in a text of any length."""
 
     part: str
     whole: str
-    slack: float
+    chance: int
 
 
 MEASURES = {
-    "symbol_share": Measure("n_symbols", "n_characters", 0.02),
-    "mark_share": Measure("n_marks", "n_characters", 0.03),
-    "repeat_share": Measure("n_repeat_words", "n_words", 0.25),
-    "dup_line_share": Measure("n_dup_lines", "n_lines", 0.4),
+    "symbol_share": Measure("n_symbols", "n_characters", 1),
+    "mark_share": Measure("n_marks", "n_characters", 1),
+    "repeat_share": Measure("n_repeat_words", "n_words", 6),
+    "dup_line_share": Measure("n_dup_lines", "n_lines", 1),
 }
-USUAL_SPREADS = 4  # a limit lies so many times the distance from the 10th percentile to the median above the median
+UPPER_TAIL = 0.9  # groups may hold up to a tenth of bad texts without raising their limits
+TAIL_SPREADS = 4  # a limit lies so many times the distance from the median to the upper tail above that tail
+LEAST_LIMIT = 0.01  # for groups where hardly any text has some
 LEAST_DOCUMENTS = 100  # groups with fewer take their language's limits
 
 
@@ -82,8 +84,8 @@ def with_quality(docs: DataFrame) -> DataFrame:
     return counted.withColumn("quality", F.col("quality").withField("base_failed", failed))
 
 
-def _share(measure: Measure) -> Column:
-    return F.col(f"quality.{measure.part}") / F.greatest(F.col(f"quality.{measure.whole}"), F.lit(1))
+def _share(measure: Measure, less: int = 0) -> Column:
+    return (F.col(f"quality.{measure.part}") - less) / F.greatest(F.col(f"quality.{measure.whole}"), F.lit(1))
 
 
 def limits(measured: DataFrame) -> DataFrame:
@@ -99,24 +101,25 @@ def limits(measured: DataFrame) -> DataFrame:
     groups = usable.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
     merged = groups.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(name).alias(f"_{name}") for name in MEASURES))
 
-    def limit(name: str, slack: float) -> Column:
+    def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"_{name}"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
-        return (middle + USUAL_SPREADS * (middle - low) + slack).alias(name)
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER_TAIL))
+        return F.greatest(high + TAIL_SPREADS * (high - middle), F.lit(LEAST_LIMIT)).alias(name)
 
     both = groups.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
-    return both.select("lang", "source", F.struct(*(limit(name, m.slack) for name, m in MEASURES.items())).alias("limits"))
+    return both.select("lang", "source", F.struct(*(limit(name) for name in MEASURES)).alias("limits"))
 
 
 def judged(measured: DataFrame, allowed: DataFrame) -> DataFrame:
     """``measured`` with ``quality.kept``: whether a text passes the base rules
-    and all limits of its language and source. Null languages and sources are
+    and all limits of its language and source. One symbol, mark or repeated line, or one
+    window of three words that occurs twice, is never too much. Null languages and sources are
     groups like any other."""
     allowed = allowed.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("limits").alias("_limits"))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     within = F.lit(True)
     for name, m in MEASURES.items():
-        within &= _share(m) <= F.col(f"_limits.{name}")
+        within &= _share(m, m.chance) <= F.col(f"_limits.{name}")
     kept = ~F.col("quality.base_failed") & F.coalesce(within, F.lit(True))
     return measured.join(allowed, same, "left").withColumn("quality", F.col("quality").withField("kept", kept)).drop("_lang", "_source", "_limits")
 
