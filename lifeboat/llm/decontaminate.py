@@ -2,8 +2,8 @@
 
 A seed hashes some words of a short window and ignores the others, at places
 that fixed masks give, so that a replaced word spoils only part of the seeds
-around it. Seeds of documents and benchmark items are joined; hits at one
-alignment of a document and an item add up to the words they surely share.
+around it. Seeds of documents and benchmark items are joined to find where an item
+may stand in a document; there all words of both are compared.
 Everything runs as built-in expressions in the JVM.
 """
 
@@ -12,20 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("1101011", "1011101")  # 1: the word counts; any two replaced words of fifteen leave a seed whole
+from lifeboat.llm.components import checkpointed
+
+MASKS = ("11011", "11101")  # 1: the word counts
 SPAN = len(MASKS[0])
+LEAST_WORDS = 7
 SHARED_PERCENT = 70
 SHARED_WORDS = 20
-BROADCAST_SEEDS = 1_000_000  # about 40 MB in each executor
+BROADCAST_SEEDS = 1_000_000  # or places they lead to; about 40 MB in each executor
 
 _PLACES = [[i for i, x in enumerate(mask) if x == "1"] for mask in MASKS]
 
 
-def _seeds(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """A row per window and mask: ``keep``, seed, mask, at (the window's first word)."""
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    """``key`` and the hashes of all words in order."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     words = F.transform(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    hashed = rows.select(*keep, words.alias("words")).where(F.size("words") >= SPAN)
+    return rows.select(key, words.alias("words"))
+
+
+def _seeds(hashed: DataFrame, key: str) -> DataFrame:
+    """A row per window and mask: ``key``, seed, mask, at (the window's first word)."""
 
     def seed(mask: int) -> Column:
         return F.transform(
@@ -34,15 +41,15 @@ def _seeds(rows: DataFrame, keep: list[str]) -> DataFrame:
         )
 
     masks = F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), seed(m).alias("seeds")) for m in range(len(MASKS)))))
-    by_mask = hashed.select(*keep, F.size("words").alias("n_words"), masks.alias("m"))
-    return by_mask.select(*keep, "n_words", "m.mask", F.posexplode("m.seeds").alias("at", "seed"))
+    by_mask = hashed.where(F.size("words") >= SPAN).select(key, masks.alias("m"))
+    return by_mask.select(key, "m.mask", F.posexplode("m.seeds").alias("at", "seed"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items (item_id, text) that documents (doc_id, text) contain.
 
     Returns one row per document and item: doc_id, item_id, n_shared (words that
-    both surely have at one alignment), item_words, starts_at (where the item would start
+    both have at one alignment), item_words, starts_at (where the item would start
     in the document, counted in words; negative if its start is missing). Words are
     runs of letters and digits, in lower case. An item is contained if at least 70
     percent of its words, or 20 words, are shared.
@@ -51,13 +58,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are too short to look for. Repeated rows give the same result as one. Other
     columns are ignored.
     """
-    items = _seeds(benchmark.where("item_id is not null"), ["item_id"]).select("item_id", F.col("n_words").alias("item_words"), "mask", F.col("at").alias("item_at"), "seed").distinct()
-    if items.count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
-    hits = _seeds(docs.where("doc_id is not null"), ["doc_id"]).drop("n_words").join(items, ["mask", "seed"])
-    places = F.array(*(F.array(*map(F.lit, p)) for p in _PLACES))
-    words = hits.select("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("starts_at"), F.explode(F.transform(F.get(places, F.col("mask")), lambda p: p + F.col("item_at"))).alias("word"))
-    aligned = words.distinct().groupBy("doc_id", "item_id", "item_words", "starts_at").agg(F.count("*").alias("n_shared"))
+    items = _hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") >= LEAST_WORDS).distinct()
+    seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()
+    if seeds.count() <= BROADCAST_SEEDS:
+        seeds = F.broadcast(seeds)
+    usable = docs.where("doc_id is not null").select("doc_id", "text")
+    hits = _seeds(_hashed(usable, "doc_id"), "doc_id").join(seeds, ["mask", "seed"])
+    places = checkpointed(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("starts_at")).distinct())
+    hit = places.select("doc_id").distinct()
+    if places.count() <= BROADCAST_SEEDS:
+        places, hit = F.broadcast(places), F.broadcast(hit)
+    texts = _hashed(usable.join(hit, "doc_id", "left_semi"), "doc_id")
+    pairs = texts.join(places, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
+    equal = F.filter("item", lambda word, i: F.coalesce(F.get("words", F.col("starts_at") + i) == word, F.lit(False)))
+    aligned = pairs.select("doc_id", "item_id", "starts_at", F.size("item").alias("item_words"), F.size(equal).cast("long").alias("n_shared"))
     enough = (100 * F.col("n_shared") >= SHARED_PERCENT * F.col("item_words")) | (F.col("n_shared") >= SHARED_WORDS)
     best = F.max(F.struct("n_shared", -F.col("starts_at"), "item_words")).alias("best")
     found = aligned.where(enough).groupBy("doc_id", "item_id").agg(best)
