@@ -11,7 +11,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEAST_SUPPORT = 0.002
 LEAST_PAGES = 10
 LEAST_CONFIDENCE = 0.6
 BAD = "rejected"
@@ -40,13 +39,14 @@ def url_tokens(url: Column) -> Column:
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that go with rejection in ``labelled`` (url, rejected).
 
-    Returns tokens, confidence, rare (the rule's rarest token). A rule needs the least
-    support, in share and in pages, the least confidence, and more confidence than every shorter rule within it.
+    Returns tokens, confidence, rare (the rule's rarest token). A rule needs
+    ``LEAST_PAGES`` rejected pages, however many others there are, the least confidence, and
+    more confidence than every shorter rule within it.
     """
     baskets = labelled.where("url is not null and rejected is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("rejected"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
     )
-    support = max(LEAST_SUPPORT, LEAST_PAGES / max(baskets.count(), LEAST_PAGES))
+    support = (LEAST_PAGES - 0.5) / max(baskets.count(), LEAST_PAGES)  # half a page less, as the product is rounded up
     model = FPGrowth(minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"), "confidence")
     part = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t)))
