@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
-Replies repeat what they answer behind ``>`` marks. Each quoted line is hashed and
-joined to the latest earlier message that wrote it, which tells whom a message
-replies to; the quotes themselves are then dropped. Everything runs as built-in
+Replies repeat what they answer behind ``>`` marks. Quoted passages, and their lines
+for quotes that were trimmed, are hashed and joined to the earlier messages that wrote
+them, which tells whom a message replies to; what few messages wrote decides. The quotes themselves are then dropped. Everything runs as built-in
 expressions in the JVM.
 """
 
@@ -16,23 +16,48 @@ from lifeboat.llm.components import checkpointed
 MARKS = r"^((?:\s*>)+)"
 ATTRIBUTION = r"^\s*On .+ wrote:\s*$"
 MESSAGES_PER_SPAN = 10_000
+FEW_WRITERS = 16
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """The lines with a word: id, level (of quotation, 0 for own text), key, size."""
-    lines = messages.select("id", F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(ATTRIBUTION))
-    level = F.length(F.regexp_replace(F.regexp_extract("line", MARKS, 1), r"\s", ""))
-    words = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"\s+", " ")))
-    return lines.select("id", level.alias("level"), words.alias("words")).where("words <> ''").select("id", "level", F.xxhash64("words").alias("key"), F.length("words").alias("size"))
+def _pieces(messages: DataFrame) -> DataFrame:
+    """All lines with a word, and all passages: runs of such lines at one level.
+
+    Returns id, level (of quotation, 0 for own text), key, size.
+    """
+
+    def line(text: Column) -> Column:
+        level = F.length(F.regexp_replace(F.regexp_extract(text, MARKS, 1), r"\s", ""))
+        words = F.lower(F.trim(F.regexp_replace(F.regexp_replace(text, MARKS, ""), r"\s+", " ")))
+        return F.struct(level.alias("level"), F.xxhash64(words).alias("key"), F.length(words).alias("size"))
+
+    said = F.filter(F.split("text", "\n"), lambda x: ~F.regexp_replace(x, MARKS, "").rlike(ATTRIBUTION))
+    lines = messages.select("id", F.filter(F.transform(said, line), lambda x: x.size > 0).alias("lines")).where(F.size("lines") > 0)
+    first = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | (F.get("lines", i).level != F.get("lines", i - 1).level))
+
+    def passage(start: Column, place: Column) -> Column:
+        run = F.slice("lines", start + 1, F.coalesce(F.get("first", place + 1), F.size("lines")) - start)
+        size = F.aggregate(run, F.lit(0), lambda total, x: total + x.size)
+        return F.struct(F.get("lines", start).level.alias("level"), F.xxhash64(F.transform(run, lambda x: x.key)).alias("key"), size.alias("size"))
+
+    runs = lines.withColumn("first", F.coalesce(first, F.array().cast("array<int>")))
+    return runs.select("id", F.explode(F.concat("lines", F.transform("first", passage))).alias("piece")).select("id", "piece.*")
+
+
+def _few_writers(pieces: DataFrame) -> DataFrame:
+    """The quoted ``pieces`` that few messages wrote as own text, with each earlier ``writer``."""
+    own = pieces.where("level = 0").select("key", F.col("id").alias("writer")).distinct()
+    few = own.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= FEW_WRITERS).select("key")
+    quoted = pieces.where("level > 0").groupBy("key", "id", "level").agg(F.max("size").alias("size"))
+    return quoted.join(own.join(few, "key"), "key").where("writer < id")
 
 
-def _latest_writers(lines: DataFrame, span: Column) -> DataFrame:
-    """The quoted ``lines`` with ``writer``, the latest earlier message with that line as own text.
+def _latest_writers(pieces: DataFrame, span: Column) -> DataFrame:
+    """The quoted ``pieces`` with ``writer``, the latest earlier message with that piece as own text.
 
-    A line that very many messages hold is looked up in spans of message ids, and across spans only
+    A piece that very many messages hold is looked up in spans of message ids, and across spans only
     by each span's last writer, so no task gets all of its messages.
     """
-    rows = lines.groupBy("key", "id", "level").agg(F.max("size").alias("size")).withColumn("span", span)
+    rows = pieces.groupBy("key", "id", "level").agg(F.max("size").alias("size")).withColumn("span", span)
     own = F.when(F.col("level") == 0, F.col("id"))
     spans = rows.groupBy("key", "span").agg(F.max(own).alias("last"))
     before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +90,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     each reply comes after what it answers.
 
     The parent is the message that wrote most of the reply's outermost quoted text that
-    can be found. A message without such quotes begins a conversation, as does one
+    can be found, passages and lines of few writers first; of equal ones, the latest. A message without such quotes begins a conversation, as does one
     with a null text, which stays null. Rows without message_id have only their text.
     Repeated rows get equal results; other columns are ignored.
     """
@@ -73,9 +98,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     usable = rows.where("id is not null and text is not null")
     size = usable.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
     width = max(1, ((size["high"] or 0) - (size["low"] or 0)) * MESSAGES_PER_SPAN // max(size["n"], 1))
-    written = _latest_writers(_lines(usable), F.floor(F.col("id") / width))
-    shares = written.groupBy("id", "level", "writer").agg(F.sum("size").alias("size"))
-    best = shares.groupBy("id").agg(F.max(F.struct(-F.col("level"), "size", "writer")).alias("best"))
+    pieces = checkpointed(_pieces(usable))
+    rare = _few_writers(pieces).select("id", "level", "writer", F.col("size").alias("rare"), F.lit(0).alias("latest"))
+    latest = _latest_writers(pieces, F.floor(F.col("id") / width)).select("id", "level", "writer", F.lit(0).alias("rare"), F.col("size").alias("latest"))
+    shares = rare.union(latest).groupBy("id", "level", "writer").agg(F.sum("rare").alias("rare"), F.sum("latest").alias("latest"))
+    best = shares.groupBy("id").agg(F.max(F.struct(-F.col("level"), "rare", "latest", "writer")).alias("best"))
     parents = checkpointed(best.select("id", F.col("best.writer").alias("up")))
     threads = parents.withColumnRenamed("up", "parent_id").join(_roots(parents), "id")
     own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(MARKS) & ~line.rlike(ATTRIBUTION))

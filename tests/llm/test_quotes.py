@@ -1,5 +1,7 @@
 """Reply links found from quoted lines. The messages are made up for the test."""
 
+import pytest
+
 from lifeboat.llm import quotes
 
 
@@ -34,3 +36,20 @@ def test_replies_follow_their_quotes(spark, monkeypatch):
         (None, 0, None, None, "no id"),
     ]
     assert quotes.conversations(messages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("few", [1, 16])
+def test_common_lines_do_not_move_replies_to_other_threads(spark, monkeypatch, few):
+    monkeypatch.setattr(quotes, "FEW_WRITERS", few)
+    common = "This message and its attachments are meant for the named persons only"
+    rows = [
+        (1, f"Is it ready?\n{common}"),
+        (2, f"Lunch?\nSoup today\n{common}"),
+        (3, f"> Is it ready?\n> {common}\nYes"),
+        (4, f"> Soup today\n> {common}\nFine"),
+        (5, f"New topic\n{common}"),
+        (6, f"> Is it ready?\n> {common}\nAlmost"),
+        (7, f"> Lunch?\n> {common}\nNo"),
+    ]
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: None, 6: 1, 7: 2}
