@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.llm import decontaminate, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
+from lifeboat.llm import best_fit, decontaminate, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
 from lifeboat.llm.components import checkpointed
 from lifeboat.session import work_dir
 from lifeboat.sources.tables import table_path
@@ -69,6 +69,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def byte_tokenizer() -> str:
+    """The definition of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+
+
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into as few sequences as possible, with a checksum for each piece."""
+    pieces = best_fit.packed_whole(table(spark, tables_dir, "documents"), byte_tokenizer())
+    length = (F.length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back, with digests of what was read."""
     folder = work_dir(spark, "archives", uuid.uuid4().hex)

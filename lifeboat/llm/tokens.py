@@ -13,7 +13,7 @@ CACHED_PIECES = 700_000  # about 150 MB
 
 #: How byte-level models write the bytes that are no printable Latin-1 characters: as characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_WRITTEN = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+WRITTEN_BYTES = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -37,7 +37,7 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         lower = word.lower()
         if not word.isascii():
-            lower = lower.encode().decode("latin-1").translate(_WRITTEN)
+            lower = lower.encode().decode("latin-1").translate(WRITTEN_BYTES)
         return _packed([token.id for token in self.model.tokenize(lower)])
 
     def _learn(self, pieces: set[str]) -> None:
