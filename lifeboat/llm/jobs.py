@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.llm import best_fit, decontaminate, filter_audit, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
+from lifeboat.llm import alignment, best_fit, decontaminate, filter_audit, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
 from lifeboat.llm.components import checkpointed
 from lifeboat.session import work_dir
 from lifeboat.sources.tables import table_path
@@ -81,6 +81,12 @@ def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return alignment.aligned(table(spark, tables_dir, "documents"), byte_tokenizer(), model)
+
+
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five quality filters removes from each source, in every order of the filters."""
     return filter_audit.filter_orders(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
