@@ -24,7 +24,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifeboat.models.storage import load_model
 from lifeboat.plans.glm_jobs import run_glm_baseline
 from lifeboat.plans.training_jobs import export_predictions, train_and_evaluate_rows, train_several_rows, train_stack
 from lifeboat.schemas import PASSENGER_SCORE, PASSENGER_TRAIN
@@ -72,20 +71,12 @@ def main(argv: list[str] | None = None) -> None:
         run = train_stack(_read(spark, args.train, True, args), args.model)
         spark.read.parquet(os.path.join(run.folder, "report")).show(truncate=False)
     elif args.command == "predict":
-        col = args.prediction_col or _prediction_col(args.model)
-        export_predictions(args.model, _read(spark, args.score, False, args), args.out, col)
+        export_predictions(args.model, _read(spark, args.score, False, args), args.out, args.prediction_col)
     elif args.command == "glm":
         train = _read(spark, args.train, True, args)
         acc, path = run_glm_baseline(train, _read(spark, args.score, False, args), args.out)
         print(f"training accuracy {acc}; predictions in {path}")
 
 
-def _prediction_col(model_path: str) -> str:
-    """The prediction column of a saved recipe, stack or pipeline, from its last stage."""
-    last = load_model(model_path).stages[-1]
-    est = last.bestModel if hasattr(last, "bestModel") else last
-    return est.getOrDefault("predictionCol") if est.hasParam("predictionCol") else "prediction"
-
-
 if __name__ == "__main__":
     main()

@@ -24,10 +24,14 @@ V1_PREFIX = "v1_"
 def training_rows(raw: DataFrame, with_v1: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Feature rows with ``label`` (not null) and ``side``; optionally ``v1_*`` features.
 
+    An age that is no number counts as missing: it would make the age mean one too,
+    and no model can be fitted on such rows.
+
     ``carry`` names raw columns to keep on each row (under names that do not
     clash with the feature columns).
     """
     carry = list(carry)
+    raw = raw.withColumn("Age", F.when(F.abs("Age") < float("inf"), F.col("Age")))
     source = raw
     if with_v1:
         filled = v1_filled(raw)

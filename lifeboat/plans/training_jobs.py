@@ -10,6 +10,7 @@ report tables.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,7 +22,7 @@ from lifeboat.functions import round_half_up
 from lifeboat.models import recipes as R
 from lifeboat.models.glm import PROBABILITY_COL, fit_glm
 from lifeboat.models.stacking import fit_stack, meta_model
-from lifeboat.models.storage import load_model, save_model
+from lifeboat.models.storage import load_model, load_scorer, prediction_col, save_model
 from lifeboat.models.tuning import best_params, fit_recipe, grid_rows, multi_recipe_pipeline, release, stable
 from lifeboat.operators.features import feature_table
 from lifeboat.operators.metrics import binary_report
@@ -330,10 +331,15 @@ def multi_model_fit(spark: SparkSession, tables_dir: str, names: list[str] | Non
 # Scoring with saved models
 
 
-def score_features(model: PipelineModel, raw: DataFrame, prediction_col: str) -> DataFrame:
-    """Score raw passenger rows: features from this input's own age mean, then the model."""
-    scored = model.transform(feature_table(raw))
-    return scored.select(F.col("id").alias("PassengerId"), F.col(prediction_col).alias("prediction"))
+def score_saved(model_path: str, raw: DataFrame, column: str | None = None) -> DataFrame:
+    """Score raw passenger rows with whichever model is saved at ``model_path``.
+
+    The saved pipeline derives the features, with this input's own age mean. ``column``
+    names another of its prediction columns, such as a base model's of a stack.
+    """
+    model = load_scorer(model_path)
+    prediction = F.col(column or prediction_col(model)).alias("prediction")
+    return model.transform(raw).select(F.col("id").alias("PassengerId"), prediction)
 
 
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,51 +350,53 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("id", "label", F.col(R.LOGISTIC.prediction_col).alias("prediction"))
 
 
-def model_save(spark: SparkSession, tables_dir: str, save_name: str = "model") -> DataFrame:
-    """Fit, save under ``save_name`` (overwriting), reload, and score the unlabelled rows both ways."""
-    raw = passenger_train(spark, tables_dir)
+def scored_before_and_after(model: PipelineModel, path: str, raw: DataFrame) -> DataFrame:
+    """Score raw passenger rows with ``model`` and with its copy saved at ``path``, side by side."""
+    rows = raw.withColumn("passenger", F.struct("*"))
+    before = model.transform(feature_table(rows, carry=["passenger"]))
+    before = before.select("passenger.*", F.col(prediction_col(model)).alias("prediction_before"))
+    loaded = load_scorer(path, carry=["prediction_before"])
+    after = F.col(prediction_col(loaded)).alias("prediction_after")
+    return loaded.transform(before).select(F.col("id").alias("PassengerId"), "prediction_before", after)
+
+
+def model_save(spark: SparkSession, tables_dir: str, save_name: str = "model", recipe: str = "Logistic") -> DataFrame:
+    """Fit ``recipe``, save it under ``save_name`` (overwriting), reload, and score the unlabelled rows both ways."""
     path = work_dir(spark, "models", _input_key(spark, tables_dir), save_name)
-    model, _ = train_and_evaluate_rows(raw, "Logistic", path)
-    loaded = load_model(path)
-    features = feature_table(passenger_score(spark, tables_dir))
-    col = R.LOGISTIC.prediction_col
-    both = loaded.transform(model.transform(features).withColumnRenamed(col, "prediction_before").drop(
-        R.LOGISTIC.features_col, R.LOGISTIC.raw_col, R.LOGISTIC.probability_col
-    ))
-    return both.select(F.col("id").alias("PassengerId"), "prediction_before", F.col(col).alias("prediction_after"))
+    model, _ = train_and_evaluate_rows(passenger_train(spark, tables_dir), recipe, path)
+    return scored_before_and_after(model, path, passenger_score(spark, tables_dir))
 
 
 def model_load(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Load the Logistic model saved at ``model_path`` and score the unlabelled passengers.
+    """Load the model saved at ``model_path``, of any recipe, and score the unlabelled passengers.
 
-    A path without a model is an error. Without a path, the model of this
-    folder's labelled table is used.
+    A path without a model is an error. Without a path, the Logistic model of
+    this folder's labelled table is used.
     """
-    model = load_model(model_path or trained_model_path(spark, tables_dir, "Logistic"))
-    return score_features(model, passenger_score(spark, tables_dir), R.LOGISTIC.prediction_col)
+    path = model_path or trained_model_path(spark, tables_dir, "Logistic")
+    return score_saved(path, passenger_score(spark, tables_dir))
 
 
-def export_predictions(model_path: str, raw: DataFrame, out_dir: str, prediction_col: str) -> str:
-    """Score ``raw`` with the saved model and write the submission CSV folder."""
-    model = load_model(model_path)
-    scored = score_features(model, raw, prediction_col)
+def export_predictions(model_path: str, raw: DataFrame, out_dir: str, column: str | None = None) -> str:
+    """Score ``raw`` with the saved model (see ``score_saved``) and write the submission CSV folder."""
+    scored = score_saved(model_path, raw, column)
     submission = scored.select("PassengerId", F.col("prediction").try_cast("int").alias("Survived"))
     return write_submission(submission, out_dir)
 
 
 def predict_and_export(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Submission of the Logistic model saved at ``model_path`` for the unlabelled passengers (see ``model_load``)."""
+    """Submission of the model saved at ``model_path`` for the unlabelled passengers (see ``model_load``)."""
     path = model_path or trained_model_path(spark, tables_dir, "Logistic")
-    out = work_dir(spark, "exports", _input_key(spark, tables_dir), "Logistic")
-    export_predictions(path, passenger_score(spark, tables_dir), out, R.LOGISTIC.prediction_col)
+    out = work_dir(spark, "exports", uuid.uuid4().hex)
+    export_predictions(path, passenger_score(spark, tables_dir), out)
     return read_submission(spark, out)
 
 
 def predict_stacked_and_export(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Submission of the stack saved at ``model_path`` for the unlabelled passengers (see ``model_load``)."""
     path = model_path or stack_for(spark, tables_dir).path(STACK_FOLDER)
-    out = work_dir(spark, "exports", _input_key(spark, tables_dir), "MultiModels")
-    export_predictions(path, passenger_score(spark, tables_dir), out, R.MULTI_MODELS.prediction_col)
+    out = work_dir(spark, "exports", uuid.uuid4().hex)
+    export_predictions(path, passenger_score(spark, tables_dir), out)
     return read_submission(spark, out)
 
 

@@ -5,10 +5,9 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lifeboat.__main__ import _prediction_col
 from lifeboat.models import recipes as R
 from lifeboat.models.glm import LOG_ODDS_COL, PROBABILITY_COL, coefficients, fit_glm
-from lifeboat.models.storage import load_model
+from lifeboat.models.storage import load_model, load_scorer, prediction_col
 from lifeboat.models.tuning import best_params, fit_recipe, format_value, multi_recipe_pipeline, point_label
 from lifeboat.operators.split import key_hash_side, random_split
 from lifeboat.plans import glm_jobs, training_jobs
@@ -180,7 +179,7 @@ def test_several_recipes_are_saved_as_one_pipeline(raw, tmp_path):
     model, (name, _, n_test, accuracy, *_) = training_jobs.train_several_rows(raw, ["GBT", "Logistic"], path)
     test = holdout_rows(training_rows(raw))
     assert name == "GBT,Logistic" and n_test == test.count() and accuracy > 0.5
-    assert _prediction_col(path) == "prediction"
+    assert prediction_col(load_model(path)) == "prediction"
     again = load_model(path).transform(test).select("id", "prediction").collect()
     assert sorted(again) == sorted(model.transform(test).select("id", "prediction").collect())
 
@@ -201,7 +200,29 @@ def test_a_named_model_is_loaded_and_scores_nan_rows(spark, tmp_path):
     path = str(tmp_path / "named")
     training_jobs.train_and_evaluate_rows(raw, "Logistic", path)
     odd = raw.drop("Survived").limit(5).withColumn("Age", F.lit(float("nan")))
-    assert training_jobs.score_features(training_jobs.load_model(path), odd, "Logistic-prediction").count() == 5
+    assert training_jobs.score_saved(path, odd).count() == 5
     assert training_jobs.model_load(spark, tables_dir(), model_path=path).count() > 0
     with pytest.raises(Exception):
         training_jobs.predict_and_export(spark, tables_dir(), model_path=str(tmp_path / "missing"))
+
+
+def test_any_saved_model_gives_its_own_answer_for_raw_rows(spark, run, raw, tmp_path):
+    score = training_jobs.passenger_score(spark, tables_dir())
+    for name, fitted in [*run.base.items(), ("MultiModels", run.stack)]:
+        path = run.path("stack" if name == "MultiModels" else name)
+        assert prediction_col(load_scorer(path)) == f"{name}-prediction"
+        both = training_jobs.scored_before_and_after(fitted, path, score)
+        assert both.filter(~F.col("prediction_before").eqNullSafe(F.col("prediction_after"))).count() == 0
+        wanted = sorted(map(tuple, both.select("PassengerId", "prediction_after").collect()))
+        assert len(wanted) == score.count()
+        assert sorted(map(tuple, training_jobs.model_load(spark, tables_dir(), path).collect())) == wanted
+        exported = training_jobs.predict_and_export(spark, tables_dir(), path).collect()
+        assert sorted(map(tuple, exported)) == [(key, int(answer)) for key, answer in wanted]
+
+
+def test_ages_that_are_no_number_do_not_stop_training(spark, raw, tmp_path):
+    odd = F.when(F.col("PassengerId") % 50 == 0, F.lit(float("nan"))).when(F.col("PassengerId") % 50 == 1, F.lit(float("inf")))
+    rows = raw.withColumn("Age", odd.otherwise(F.col("Age")))
+    missing = raw.withColumn("Age", F.when(F.col("PassengerId") % 50 > 1, F.col("Age")))
+    _, report = training_jobs.train_and_evaluate_rows(rows, "Logistic", str(tmp_path / "odd"))
+    assert report == training_jobs.train_and_evaluate_rows(missing, "Logistic", str(tmp_path / "missing"))[1]
