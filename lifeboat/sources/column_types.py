@@ -32,9 +32,10 @@ def infer_types(lines: DataFrame, sep: str = ",") -> DataFrame:
     A type is the narrowest that holds every filled field of the column;
     fields that are absent, empty or ``NA`` don't count, and white space is never trimmed.
     """
-    headers = mf.file_headers(mf.assemble_records(lines, sep), sep)
+    spanning = mf.spanning_records(lines, sep)
+    headers = mf.file_headers(spanning, sep)
     columns = headers.select("file_name", F.posexplode("header").alias("at", "column_name"))
-    fields = mf.parsed_records(lines, sep).select("file_name", F.posexplode(F.slice("fields", 1, F.col("n_header"))).alias("at", "text"))
+    fields = mf.parsed_records(lines, sep, spanning).select("file_name", F.posexplode(F.slice("fields", 1, F.col("n_header"))).alias("at", "text"))
     filled = fields.withColumn("text", _present(F.col("text"))).filter(F.col("text").isNotNull())
     found = filled.groupBy("file_name", "at").agg(F.max(_narrowest(F.col("text"))).alias("type"), F.count(F.lit(1)).alias("filled"))
     kind = F.get(F.array(*map(F.lit, TYPES)), F.coalesce("type", F.lit(len(TYPES) - 1)))

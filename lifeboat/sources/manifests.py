@@ -11,7 +11,8 @@ field only at the field's start, so whether a line ends inside quotes depends on
 where it began. That is worked out for both cases from the line alone; the few
 lines where it matters are then chained, first within blocks of lines and then
 from block to block, so that a huge file is not one task. Only the lines of
-multi-line records are regrouped; every other line is a record as it is.
+multi-line records are regrouped, and kept aside with the headers; every other line
+is a record as it is.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeboat.schemas import PASSENGER_TRAIN
+from lifeboat.session import work_dir
 
 QUOTE = '"'
 CRLF = "\r\n"
@@ -86,16 +88,15 @@ def _quote_states(lines: DataFrame, sep: str) -> DataFrame:
     return states.filter("now <> before").select("file_name", "line_no", "block", (F.col("now") == 1).alias("opens"))
 
 
-def assemble_records(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Physical lines -> ``(file_name, line_no, record)``, one row per CSV record.
+def spanning_records(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """``(file_name, line_no, record)`` for each file's header and all records of several lines.
 
-    ``line_no`` is the line the record starts on; a multi-line record's text
-    is its lines joined by CRLF. Header lines are kept (line 1); blank lines
-    outside quotes come out as empty records. A quote left open at the end
-    of a file closes nothing: each line from there on is a record by itself.
+    A record's text, its lines joined by CRLF, stands at the line it starts on; its
+    other lines have none. These few rows are checkpointed, so that the
+    bulk of the lines is read only once after them.
     """
-    lines = lines.select("file_name", "line_no", "line")
-    changes = _quote_states(lines, sep)
+    work_dir(lines.sparkSession)
+    changes = _quote_states(lines.select("file_name", "line_no", "line"), sep).checkpoint()
     inside = Window.partitionBy("file_name", "block").orderBy("line_no")
     later = Window.partitionBy("file_name").orderBy("block").rowsBetween(1, Window.unboundedFollowing)
     closing = F.when(~F.col("opens"), F.col("line_no"))
@@ -107,15 +108,26 @@ def assemble_records(lines: DataFrame, sep: str = ",") -> DataFrame:
         F.explode(F.sequence(F.col("line_no"), F.col("close_line"))).alias("line_no"),
     )
     tagged = lines.join(spans, on=["file_name", "line_no"], how="left")
-    single = tagged.filter(F.col("start_line").isNull()).select("file_name", "line_no", F.col("line").alias("record"))
-    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    multi = (
-        tagged.filter(F.col("start_line").isNotNull())
-        .groupBy("file_name", "start_line")
-        .agg(F.array_join(F.transform(parts, lambda p: p["line"]), CRLF).alias("record"))
-        .select("file_name", F.col("start_line").alias("line_no"), "record")
-    )
-    return single.unionByName(multi)
+    parts = tagged.filter((F.col("line_no") == 1) | F.col("start_line").isNotNull()).groupBy("file_name", F.coalesce("start_line", "line_no"))
+    joined = parts.agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    text = F.array_join(F.transform("parts", lambda part: part["line"]), CRLF)
+    first = F.col("parts")[0]["line_no"]
+    rows = F.transform("parts", lambda part: F.struct(part["line_no"].alias("line_no"), F.when(part["line_no"] == first, text).alias("record")))
+    return joined.select("file_name", F.inline(rows)).checkpoint()
+
+
+def assemble_records(lines: DataFrame, sep: str = ",", spanning: DataFrame | None = None) -> DataFrame:
+    """Physical lines -> ``(file_name, line_no, record)``, one row per CSV record.
+
+    ``line_no`` is the line the record starts on; a multi-line record's text
+    is its lines joined by CRLF. Header lines are kept (line 1); blank lines
+    outside quotes come out as empty records. A quote left open at the end
+    of a file closes nothing: each line from there on is a record by itself.
+    ``spanning`` holds the ``spanning_records``, where the caller has them already.
+    """
+    known = (spanning_records(lines, sep) if spanning is None else spanning).withColumn("known", F.lit(True))
+    record = F.when(F.col("known"), F.col("record")).otherwise(F.col("line")).alias("record")
+    return lines.join(known, ["file_name", "line_no"], "left").select("file_name", "line_no", record).filter("record is not null")
 
 
 def file_headers(records: DataFrame, sep: str) -> DataFrame:
@@ -160,19 +172,19 @@ def fields_array(parsed: Column, width: int) -> Column:
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
-def parsed_records(lines: DataFrame, sep: str = ",") -> DataFrame:
+def parsed_records(lines: DataFrame, sep: str = ",", spanning: DataFrame | None = None) -> DataFrame:
     """Data records with their file's header, raw fields and field count.
 
     Output ``(file_name, line_no, record, header, positions, n_header, fields,
-    n_fields)``; as many fields are parsed as the widest header has, or more. Header lines and blank lines are not records. The header table has one
-    row per file; adaptive execution broadcasts it when small and otherwise
-    shuffles both sides on the file name.
+    n_fields)``; as many fields are parsed as the widest header has, or more. Header lines
+    and blank lines are not records. The header table has one row per file; adaptive
+    execution broadcasts it when small and otherwise shuffles both sides on the file
+    name. ``spanning`` is as in ``assemble_records``.
     """
-    records = assemble_records(lines, sep)
-    first = lines.filter(F.col("line_no") == F.lit(1))
-    width = first.agg(F.max(F.size(F.split("line", _literal_pattern(sep), -1)))).first()[0]
-    width = max(width or 0, LEAST_FIELDS)
-    headers = file_headers(records, sep)
+    spanning = spanning_records(lines, sep) if spanning is None else spanning
+    records = assemble_records(lines, sep, spanning)
+    headers = file_headers(spanning, sep)
+    width = max(headers.agg(F.max(F.size("header"))).first()[0] or 0, LEAST_FIELDS)
     data = records.filter((F.col("line_no") != F.lit(1)) & (F.col("record") != F.lit("")))
     # The parse result comes out of a generator (``inline`` of a one-element
     # array). Filters on fields derived from it cannot be pushed below a

@@ -48,3 +48,21 @@ def test_records_start_where_a_csv_reader_starts_them(spark, monkeypatch, block)
         if size > 1 and lines[-1] == "end":  # never closed: each line stands alone
             starts[-1:] = [(start + i, 1) for i in range(size)]
         assert sorted(found[name]) == starts, lines
+
+
+def test_headers_of_any_shape_keep_all_columns(spark):
+    names = ["\"line", "break\""] + [f'"c,{i}"' for i in range(20)] + ["PassengerId", "Embarked"]
+    head = ",".join(names[2:])
+    files = {
+        "broken": [names[0], names[1] + "," + head, ",".join(["x"] * 21 + ["7", '"S'] ), 'T"'],
+        "blank": ['"', "", '",PassengerId', ",8"],
+        "alone": ["PassengerId"],
+    }
+    found = manifest_jobs.scan_manifests(table(spark, files)).collect()
+    assert {(r.file_name, r.line_no, r.PassengerId, r.Embarked) for r in found} == {("broken", 3, 7, "S\r\nT"), ("blank", 4, 8, None)}
+
+
+def test_lines_are_read_once_after_the_records_that_span_several(spark, tmp_path):
+    table(spark, {"f": ["PassengerId,Name", '1,"Al', 'Bo"', "2,Cy"]}).write.parquet(str(tmp_path / "lines"))
+    plan = manifest_jobs.scan_manifests(spark.read.parquet(str(tmp_path / "lines")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
