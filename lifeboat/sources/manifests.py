@@ -60,8 +60,8 @@ def _quote_states(lines: DataFrame, sep: str) -> DataFrame:
         "file_name",
         "line_no",
         F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
-        _ends_inside(line, False, sep).alias("from_outside"),
-        _ends_inside(line, True, sep).alias("from_inside"),
+        # out of a generator, so that each pattern is matched only once for a line
+        F.inline(F.array(F.struct(_ends_inside(line, False, sep).alias("from_outside"), _ends_inside(line, True, sep).alias("from_inside")))),
     )
     # Other lines end as they began. These end in one state whatever came
     # before (``fixed``), or swap the state.
