@@ -12,6 +12,16 @@ from lifeboat.operators.passengers import clear_labels
 CRITICAL_VALUE = 3.841459
 
 
+def clear_hits(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """``(PassengerId, run_id, prediction, label, right)`` of the passengers with one clear label
+    and one clear prediction in a run; ``right`` is 1 where they agree."""
+    rows = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("prediction"))
+    clear = F.when(F.min("prediction") == F.max("prediction"), F.min("prediction")).alias("prediction")
+    predicted = rows.groupBy("run_id", "PassengerId").agg(clear).filter(F.col("prediction").isNotNull())
+    right = (F.col("prediction") == F.col("label")).cast("int").alias("right")
+    return predicted.join(clear_labels(train), on="PassengerId").select("PassengerId", "run_id", "prediction", "label", right)
+
+
 def compare_runs(scored: DataFrame, train: DataFrame) -> DataFrame:
     """McNemar's test for every two runs of ``scored`` that share passengers.
 
@@ -19,11 +29,7 @@ def compare_runs(scored: DataFrame, train: DataFrame) -> DataFrame:
     Passengers with the same runs and the same hits are counted together before
     runs are paired, so the pairs grow with the runs and not with the passengers.
     """
-    rows = scored.select("run_id", "PassengerId", round_half_up("prediction").alias("prediction"))
-    clear = F.when(F.min("prediction") == F.max("prediction"), F.min("prediction")).alias("prediction")
-    predicted = rows.groupBy("run_id", "PassengerId").agg(clear).filter(F.col("prediction").isNotNull())
-    right = (F.col("prediction") == F.col("label")).cast("int").alias("right")
-    hits = predicted.join(clear_labels(train), on="PassengerId").select("PassengerId", F.struct("run_id", right).alias("hit"))
+    hits = clear_hits(scored, train).select("PassengerId", F.struct("run_id", "right").alias("hit"))
     patterns = hits.groupBy("PassengerId").agg(F.array_sort(F.collect_list("hit")).alias("hits")).groupBy("hits").agg(F.count(F.lit(1)).alias("n"))
     pairs = patterns.select("n", "hits", F.explode("hits").alias("a")).select("n", "a", F.explode("hits").alias("b")).filter("a.run_id < b.run_id")
     a, b, n = F.col("a.right"), F.col("b.right"), F.col("n")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.functions import threshold_classify as _threshold, truncate_to_int
-from lifeboat.operators import metrics, run_comparison, votes
+from lifeboat.operators import metrics, run_comparison, run_quality, votes
 from lifeboat.sources.tables import passenger_train, scored_rows
 
 
@@ -62,6 +62,26 @@ def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_comparison.compare_runs(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
 
 
+def accuracy_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which groups of passengers each logged run is often wrong."""
+    return run_quality.accuracy_by_segment(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
+    """Accuracy, precision, recall and F1 of each logged run with a 95% interval."""
+    return run_quality.metric_intervals(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir), resamples, seed)
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's probabilities for hold-out passengers, corrected to match observed survival."""
+    return run_quality.calibrate_scores(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
+
+
+def score_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the probabilities of every two logged runs differ as distributions."""
+    return run_quality.score_shift(scored_rows(spark, tables_dir))
+
+
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = metrics.weighted_pairs(scored_rows(spark, tables_dir), passenger_train(spark, tables_dir))
     return metrics.weighted_f1(w)
