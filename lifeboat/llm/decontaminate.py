@@ -3,7 +3,8 @@
 A seed hashes some words of a short window and ignores the others, at places
 that fixed masks give, so that a replaced word spoils only part of the seeds
 around it. Seeds of documents and benchmark items are joined to find where an item
-may stand in a document; there all words of both are compared.
+may stand in a document; there all words of both are compared. Items too short for
+a seed are looked for as a whole.
 Everything runs as built-in expressions in the JVM.
 """
 
@@ -16,7 +17,7 @@ from lifeboat.llm.components import checkpointed
 
 MASKS = ("11011", "11101")  # 1: the word counts
 SPAN = len(MASKS[0])
-LEAST_WORDS = 7
+WHOLE_WORDS = 6  # items of up to so many words must occur whole
 SHARED_PERCENT = 70
 SHARED_WORDS = 20
 BROADCAST_SEEDS = 1_000_000  # or places they lead to; about 40 MB in each executor
@@ -31,8 +32,12 @@ def _hashed(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, words.alias("words"))
 
 
-def _seeds(hashed: DataFrame, key: str) -> DataFrame:
-    """A row per window and mask: ``key``, seed, mask, at (the window's first word)."""
+def _seeds(hashed: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """A row per window and mask: ``key``, seed, mask, at (the window's first word).
+
+    ``lengths`` are those of short items: windows of so many words are hashed whole, and
+    have the length as a negative mask.
+    """
 
     def seed(mask: int) -> Column:
         return F.transform(
@@ -40,11 +45,29 @@ def _seeds(hashed: DataFrame, key: str) -> DataFrame:
             lambda _, i: F.xxhash64(F.lit(mask), *(F.get("words", i + place) for place in _PLACES[mask])),
         )
 
-    masks = F.explode(F.array(*(F.struct(F.lit(m).alias("mask"), seed(m).alias("seeds")) for m in range(len(MASKS)))))
-    by_mask = hashed.where(F.size("words") >= SPAN).select(key, masks.alias("m"))
+    def whole(length: int) -> Column:
+        starts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
+        return F.transform(starts, lambda _, i: F.xxhash64(F.lit(-length), F.slice("words", i + 1, length)))
+
+    spaced = [F.struct(F.lit(m).alias("mask"), F.when(F.size("words") >= SPAN, seed(m)).alias("seeds")) for m in range(len(MASKS))]
+    short = [F.struct(F.lit(-length).alias("mask"), whole(length).alias("seeds")) for length in lengths]
+    by_mask = hashed.select(key, F.explode(F.array(*spaced, *short)).alias("m"))
     return by_mask.select(key, "m.mask", F.posexplode("m.seeds").alias("at", "seed"))
 
 
+def _stretch(equal: Column) -> Column:
+    """The most equal words in a run of places of which ``SHARED_PERCENT`` are equal, from its start on."""
+    gain, loss = 100 - SHARED_PERCENT, SHARED_PERCENT
+
+    def further(so_far: Column, same: Column) -> Column:
+        balance = so_far.balance + F.when(same, gain).otherwise(-loss)
+        words = F.when(balance >= 0, so_far.words + same.cast("int")).otherwise(0)
+        return F.struct(F.greatest(balance, F.lit(0)).alias("balance"), words.alias("words"), F.greatest(so_far.most, words).alias("most"))
+
+    nothing = F.struct(*(F.lit(0).alias(name) for name in ("balance", "words", "most")))
+    return F.aggregate(equal, nothing, further, lambda end: end.most)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items (item_id, text) that documents (doc_id, text) contain.
 
@@ -52,27 +75,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     both have at one alignment), item_words, starts_at (where the item would start
     in the document, counted in words; negative if its start is missing). Words are
     runs of letters and digits, in lower case. An item is contained if at least 70
-    percent of its words, or 20 words, are shared.
+    percent of its words are shared, or 20 words in a stretch of which 70 percent are
+    shared; one of up to six words, if it occurs whole.
 
-    Null texts contain nothing and null ids are left out; items under seven words
-    are too short to look for. Repeated rows give the same result as one. Other
+    Null texts contain nothing, null ids are left out, and items without words are nowhere. Repeated rows give the same result as one. Other
     columns are ignored.
     """
-    items = _hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") >= LEAST_WORDS).distinct()
-    seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()
+    items = _hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") > 0).distinct()
+    short = items.where(F.size("words") < SPAN)
+    lengths = [n for (n,) in short.select(F.size("words")).distinct().collect()]
+    whole = short.select("item_id", (-F.size("words")).alias("mask"), F.lit(0).alias("at"), F.xxhash64(-F.size("words"), "words").alias("seed"))
+    seeds = _seeds(items, "item_id", []).union(whole).withColumnRenamed("at", "item_at").distinct()
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     usable = docs.where("doc_id is not null").select("doc_id", "text")
-    hits = _seeds(_hashed(usable, "doc_id"), "doc_id").join(seeds, ["mask", "seed"])
+    hits = _seeds(_hashed(usable, "doc_id"), "doc_id", lengths).join(seeds, ["mask", "seed"])
     places = checkpointed(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("starts_at")).distinct())
     hit = places.select("doc_id").distinct()
     if places.count() <= BROADCAST_SEEDS:
         places, hit = F.broadcast(places), F.broadcast(hit)
     texts = _hashed(usable.join(hit, "doc_id", "left_semi"), "doc_id")
     pairs = texts.join(places, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
-    equal = F.filter("item", lambda word, i: F.coalesce(F.get("words", F.col("starts_at") + i) == word, F.lit(False)))
-    aligned = pairs.select("doc_id", "item_id", "starts_at", F.size("item").alias("item_words"), F.size(equal).cast("long").alias("n_shared"))
-    enough = (100 * F.col("n_shared") >= SHARED_PERCENT * F.col("item_words")) | (F.col("n_shared") >= SHARED_WORDS)
+    equal = F.transform("item", lambda word, i: F.coalesce(F.get("words", F.col("starts_at") + i) == word, F.lit(False)))
+    shared = F.size(F.filter("equal", lambda same: same)).cast("long").alias("n_shared")
+    compared = pairs.select("doc_id", "item_id", "starts_at", F.size("item").alias("item_words"), equal.alias("equal"))
+    aligned = compared.select("doc_id", "item_id", "starts_at", "item_words", shared, _stretch(F.col("equal")).alias("stretch"))
+    percent = F.when(F.col("item_words") <= WHOLE_WORDS, 100).otherwise(SHARED_PERCENT)
+    enough = (100 * F.col("n_shared") >= percent * F.col("item_words")) | (F.col("stretch") >= SHARED_WORDS)
     best = F.max(F.struct("n_shared", -F.col("starts_at"), "item_words")).alias("best")
     found = aligned.where(enough).groupBy("doc_id", "item_id").agg(best)
     return found.select("doc_id", "item_id", "best.n_shared", "best.item_words", (-F.col("best.col2")).alias("starts_at"))

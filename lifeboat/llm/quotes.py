@@ -1,9 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
-Replies repeat what they answer behind ``>`` marks. Quoted passages, and their lines
-for quotes that were trimmed, are hashed and joined to the earlier messages that wrote
-them, which tells whom a message replies to; what few messages wrote decides. The quotes themselves are then dropped. Everything runs as built-in
-expressions in the JVM.
+Replies repeat what they answer behind ``>`` marks. Quoted messages with all they quote
+themselves, single passages and their lines are hashed and joined to the earlier messages
+that wrote them. What the fewest messages wrote tells whom a message replies to. The
+quotes themselves are then dropped. Everything runs as built-in expressions in the JVM.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from lifeboat.llm.components import checkpointed
 MARKS = r"^((?:\s*>)+)"
 ATTRIBUTION = r"^\s*On .+ wrote:\s*$"
 MESSAGES_PER_SPAN = 10_000
-FEW_WRITERS = 16
 
 
 def _pieces(messages: DataFrame) -> DataFrame:
-    """All lines with a word, and all passages: runs of such lines at one level.
+    """All lines with a word, all passages (runs of such lines at one level), the whole
+    message, and all blocks of quotes: runs of quoted lines, whatever their levels.
 
-    Returns id, level (of quotation, 0 for own text), key, size.
+    Returns id, level (of quotation, 0 for own text), key, size. A block has the key of
+    the whole message that it repeats with one more mark before each line.
     """
 
     def line(text: Column) -> Column:
@@ -39,29 +40,35 @@ def _pieces(messages: DataFrame) -> DataFrame:
         size = F.aggregate(run, F.lit(0), lambda total, x: total + x.size)
         return F.struct(F.get("lines", start).level.alias("level"), F.xxhash64(F.transform(run, lambda x: x.key)).alias("key"), size.alias("size"))
 
-    runs = lines.withColumn("first", F.coalesce(first, F.array().cast("array<int>")))
-    return runs.select("id", F.explode(F.concat("lines", F.transform("first", passage))).alias("piece")).select("id", "piece.*")
+    quoted = lambda i: F.coalesce(F.get("lines", i).level > 0, F.lit(False))
+    begins = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: quoted(i) & ~quoted(i - 1))
+    ends = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: quoted(i - 1) & ~quoted(i))
 
+    def block(run: Column, level: int) -> Column:
+        size = F.aggregate(run, F.lit(0), lambda total, x: total + x.size)
+        key = F.xxhash64(F.transform(run, lambda x: F.struct((x.level - level).alias("level"), x.key)))
+        return F.struct(F.lit(level).alias("level"), key.alias("key"), size.alias("size"))
 
-def _few_writers(pieces: DataFrame) -> DataFrame:
-    """The quoted ``pieces`` that few messages wrote as own text, with each earlier ``writer``."""
-    own = pieces.where("level = 0").select("key", F.col("id").alias("writer")).distinct()
-    few = own.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= FEW_WRITERS).select("key")
-    quoted = pieces.where("level > 0").groupBy("key", "id", "level").agg(F.max("size").alias("size"))
-    return quoted.join(own.join(few, "key"), "key").where("writer < id")
+    blocks = F.zip_with("begins", "ends", lambda begin, end: block(F.slice("lines", begin + 1, end - begin), 1))
+    none = F.array().cast("array<int>")
+    runs = lines.withColumns({"first": F.coalesce(first, none), "begins": F.coalesce(begins, none), "ends": F.coalesce(ends, none)})
+    pieces = F.concat("lines", F.transform("first", passage), F.array(block(F.col("lines"), 0)), blocks)
+    return runs.select("id", F.explode(pieces).alias("piece")).select("id", "piece.*")
 
 
 def _latest_writers(pieces: DataFrame, span: Column) -> DataFrame:
-    """The quoted ``pieces`` with ``writer``, the latest earlier message with that piece as own text.
+    """The quoted ``pieces`` with ``writer``, the latest earlier message with that piece as own
+    text, and ``writers``, the number of messages that have it so.
 
     A piece that very many messages hold is looked up in spans of message ids, and across spans only
     by each span's last writer, so no task gets all of its messages.
     """
     rows = pieces.groupBy("key", "id", "level").agg(F.max("size").alias("size")).withColumn("span", span)
     own = F.when(F.col("level") == 0, F.col("id"))
-    spans = rows.groupBy("key", "span").agg(F.max(own).alias("last"))
+    spans = rows.groupBy("key", "span").agg(F.max(own).alias("last"), F.count(own).alias("n"))
     before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = spans.select("key", "span", F.last("last", ignorenulls=True).over(before).alias("earlier"))
+    writers = F.sum("n").over(Window.partitionBy("key")).alias("writers")
+    earlier = spans.select("key", "span", F.last("last", ignorenulls=True).over(before).alias("earlier"), writers)
     inside = Window.partitionBy("key", "span").orderBy("id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     nearest = rows.withColumn("near", F.last(own, ignorenulls=True).over(inside)).where("level > 0")
     return nearest.join(earlier, ["key", "span"]).withColumn("writer", F.coalesce("near", "earlier")).where("writer is not null")
@@ -89,8 +96,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     text, without quotes and the lines that announce them. Sorted by the first three,
     each reply comes after what it answers.
 
-    The parent is the message that wrote most of the reply's outermost quoted text that
-    can be found, passages and lines of few writers first; of equal ones, the latest. A message without such quotes begins a conversation, as does one
+    Of all that the reply quotes at the outermost level that can be found, the piece with the
+    fewest writers tells the parent, a longer one before a shorter; of several writers, the
+    latest. A message without such quotes begins a conversation, as does one
     with a null text, which stays null. Rows without message_id have only their text.
     Repeated rows get equal results; other columns are ignored.
     """
@@ -99,10 +107,8 @@ def conversations(messages: DataFrame) -> DataFrame:
     size = usable.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
     width = max(1, ((size["high"] or 0) - (size["low"] or 0)) * MESSAGES_PER_SPAN // max(size["n"], 1))
     pieces = checkpointed(_pieces(usable))
-    rare = _few_writers(pieces).select("id", "level", "writer", F.col("size").alias("rare"), F.lit(0).alias("latest"))
-    latest = _latest_writers(pieces, F.floor(F.col("id") / width)).select("id", "level", "writer", F.lit(0).alias("rare"), F.col("size").alias("latest"))
-    shares = rare.union(latest).groupBy("id", "level", "writer").agg(F.sum("rare").alias("rare"), F.sum("latest").alias("latest"))
-    best = shares.groupBy("id").agg(F.max(F.struct(-F.col("level"), "rare", "latest", "writer")).alias("best"))
+    written = _latest_writers(pieces, F.floor(F.col("id") / width))
+    best = written.groupBy("id").agg(F.max(F.struct(-F.col("level"), -F.col("writers"), "size", "writer")).alias("best"))
     parents = checkpointed(best.select("id", F.col("best.writer").alias("up")))
     threads = parents.withColumnRenamed("up", "parent_id").join(_roots(parents), "id")
     own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(MARKS) & ~line.rlike(ATTRIBUTION))

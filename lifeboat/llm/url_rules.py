@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lifeboat.llm.components import checkpointed
+
 LEAST_PAGES = 10
 LEAST_CONFIDENCE = 0.6
 BAD = "rejected"
@@ -36,6 +38,28 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(tagged("scheme ", scheme), tagged("host ", F.split(host, r"\.")), tagged("path ", words), tagged("query ", names)))
 
 
+def _alike(urls: DataFrame) -> DataFrame:
+    """Tokens that can be in a rule, in groups that occur in the very same URLs: ``(name, members)``.
+
+    ``urls`` has each URL once with its ``tokens`` and its number of rejected pages, ``bad``.
+    To mining, such tokens are one; taken apart, all their combinations would be found.
+    """
+    seen = urls.select("bad", "url", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.sum("bad").alias("bad"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("url")).alias("mark"), F.bit_xor(F.xxhash64("url", F.lit(1))).alias("other_mark")
+    )
+    same = seen.where(F.col("bad") >= LEAST_PAGES).groupBy("n", "mark", "other_mark")
+    return same.agg(F.min("token").alias("name"), F.collect_list("token").alias("members")).select("name", "members")
+
+
+def _each_member(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rules`` (tokens, confidence) over names of ``groups``, with every choice of their members."""
+    members = rules.select("tokens", "confidence", F.explode("tokens").alias("name")).join(groups, "name")
+    listed = members.groupBy("tokens", "confidence").agg(F.collect_list("members").alias("members"))
+    start = F.array(F.array().cast("array<string>"))
+    choices = F.aggregate("members", start, lambda made, some: F.flatten(F.transform(made, lambda x: F.transform(some, lambda y: F.array_append(x, y)))))
+    return listed.select(F.explode(choices).alias("tokens"), "confidence").select(F.array_sort("tokens").alias("tokens"), "confidence")
+
+
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that go with rejection in ``labelled`` (url, rejected).
 
@@ -43,16 +67,22 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     ``LEAST_PAGES`` rejected pages, however many others there are, the least confidence, and
     more confidence than every shorter rule within it.
     """
-    baskets = labelled.where("url is not null and rejected is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("rejected"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
-    )
+    usable = labelled.where("url is not null and rejected is not null").select("url", "rejected")
+    urls = usable.groupBy("url").agg(F.count_if("rejected").alias("bad")).withColumn("tokens", url_tokens(F.col("url")))
+    groups = checkpointed(_alike(urls))
+    names = groups.select("name", F.explode("members").alias("token"))
+    found = urls.select("url", F.explode("tokens").alias("token")).join(names, "token").groupBy("url").agg(F.collect_set("name").alias("names"))
+    none = F.array().cast("array<string>")
+    items = F.concat(F.coalesce("names", none), F.when(F.col("rejected"), F.array(F.lit(BAD))).otherwise(none)).alias("items")
+    baskets = checkpointed(usable.join(found, "url", "left").select(items))
     support = (LEAST_PAGES - 0.5) / max(baskets.count(), LEAST_PAGES)  # half a page less, as the product is rounded up
     model = FPGrowth(minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"), "confidence")
     part = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t)))
     weaker = rules.select("tokens", "confidence", part.alias("part")).join(rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("enough")), "part").where("enough >= confidence").select("tokens").distinct()
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    tokens = rules.join(weaker, "tokens", "left_anti").select("tokens", "confidence", F.explode("tokens").alias("token"))
+    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("name"), "freq").join(names, "name").select("token", "freq")
+    best = _each_member(rules.join(weaker, "tokens", "left_anti"), groups)
+    tokens = best.select("tokens", "confidence", F.explode("tokens").alias("token"))
     rarest = F.min_by("token", F.struct("freq", "token")).alias("rare")
     return tokens.join(counts, "token").groupBy("tokens").agg(F.first("confidence").alias("confidence"), rarest)
 

@@ -1,6 +1,7 @@
 """Reply links found from quoted lines. The messages are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lifeboat.llm import quotes
 
@@ -38,9 +39,9 @@ def test_replies_follow_their_quotes(spark, monkeypatch):
     assert quotes.conversations(messages.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("few", [1, 16])
-def test_common_lines_do_not_move_replies_to_other_threads(spark, monkeypatch, few):
-    monkeypatch.setattr(quotes, "FEW_WRITERS", few)
+@pytest.mark.parametrize("span", [2, 10_000])
+def test_common_lines_do_not_move_replies_to_other_threads(spark, monkeypatch, span):
+    monkeypatch.setattr(quotes, "MESSAGES_PER_SPAN", span)
     common = "This message and its attachments are meant for the named persons only"
     rows = [
         (1, f"Is it ready?\n{common}"),
@@ -53,3 +54,17 @@ def test_common_lines_do_not_move_replies_to_other_threads(spark, monkeypatch, f
     ]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: 1, 4: 2, 5: None, 6: 1, 7: 2}
+
+
+def test_short_common_replies_are_told_apart_by_what_they_quote(spark):
+    rows = [
+        (1, "When is the boat leaving?"),
+        (2, "Who has the keys?"),
+        (3, "> When is the boat leaving?\nOk"),
+        (4, "> Who has the keys?\nOk"),
+        (5, ">> When is the boat leaving?\n> Ok\nAt nine"),
+        (6, "Someone wrote\n>> Who has the keys?\n> Ok\nAnn"),
+    ] + [(n, "Ok") for n in range(10, 60)] + [(60, ">> When is the boat leaving?\n> Ok\nSoon")]
+    frame = spark.createDataFrame(rows, "message_id long, text string").withColumn("parent_id", F.lit("clash"))
+    parents = {r.message_id: r.parent_id for r in quotes.conversations(frame).collect() if r.parent_id}
+    assert parents == {3: 1, 4: 2, 5: 3, 6: 4, 60: 3}
