@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lifeboat.llm.byte_tokens import byte_tokenizer
-from lifeboat.llm.components import checkpointed
 from lifeboat.llm.word_hashes import text_slices
+from lifeboat.operators.components import checkpointed
 from lifeboat.session import work_dir
 
 RANGE_CHARACTERS = 64_000  # longer texts are aligned in several ranges

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifeboat.llm.byte_tokens import byte_tokenizer
-from lifeboat.llm.components import checkpointed
 from lifeboat.llm.word_hashes import text_slices
+from lifeboat.operators.components import checkpointed
 from lifeboat.session import work_dir
 
 SEQUENCE_TOKENS = 1024

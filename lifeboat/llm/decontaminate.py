@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 
 MASKS = ("11011", "11101")  # 1: the word counts
 SPAN = len(MASKS[0])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeboat.llm import alignment, best_fit, decontaminate, filter_audit, language_id, line_dedup, minhash, packing, pseudo_likelihood, quality_rules, url_rules, warc
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 from lifeboat.session import work_dir
 from lifeboat.sources.tables import table_path
 

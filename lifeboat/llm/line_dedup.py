@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 from lifeboat.session import work_dir
 
 FANOUT = 4

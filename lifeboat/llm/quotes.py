@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 
 MARKS = r"^((?:\s*>)+)"
 ATTRIBUTION = r"^\s*On .+ wrote:\s*$"

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 
 LEAST_PAGES = 10
 LEAST_CONFIDENCE = 0.6

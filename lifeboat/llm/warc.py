@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifeboat.llm.components import checkpointed
+from lifeboat.operators.components import checkpointed
 
 ARCHIVE_BYTES = 256 << 20  # of records, before compression
 DICTIONARY_BYTES = 100 << 10
