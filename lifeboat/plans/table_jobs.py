@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeboat.operators import passengers
+from lifeboat.operators import passengers, similar
 from lifeboat.plans.manifest_jobs import ingest_manifests, read_good_records
 from lifeboat.schemas import PASSENGER_TRAIN
 from lifeboat.session import work_dir
@@ -48,3 +48,8 @@ def travel_group_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inferred type of every column of every landed file."""
     return infer_types(manifest_lines(spark, tables_dir))
+
+
+def impute_from_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled table's numeric columns with gaps filled from similar passengers."""
+    return similar.impute_from_similar(passenger_train(spark, tables_dir))
