@@ -20,8 +20,8 @@ from lifeboat.functions import sex_code_v1, title_feature
 
 COLUMNS = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare"]
 TITLES = sorted({presets.TITLE_CODE_DEFAULT, *presets.TITLE_CODES.values()})
-SETTLED = 1e-12  # change of standardised coefficients at which fitting ends
-MOST_ROUNDS = 20_000
+SETTLED = 1e-9  # change of standardised coefficients at which fitting ends
+MOST_ROUNDS = 2_000
 
 
 def _known(value: Column) -> Column:

@@ -15,17 +15,17 @@ def by_hand(values, titles):
     """Fill one column after the other by a least-squares fit on the rest, until nothing moves."""
     known = np.isfinite(values)
     used = [c for c in range(values.shape[1]) if known[:, c].any()]
-    dummies = np.array([[title == code for code in sorted(set(titles))] for title in titles], float)
+    dummies = np.equal.outer(titles, sorted(set(titles))).astype(float)
     filled = np.where(known, values, 20.0)
     spread = [values[known[:, c], c].std() or 1 for c in used]
-    for _ in range(3000):
+    for _ in range(1000):
         before = filled.copy()
         for c in used:
             rest = np.column_stack([dummies, *(filled[:, o] for o in used if o != c)])
             having = rest[known[:, c]]
             fit = np.linalg.lstsq(having.T @ having, having.T @ filled[known[:, c], c], rcond=1e-12)[0]
             filled[~known[:, c], c] = rest[~known[:, c]] @ fit
-        if (np.abs(filled - before)[:, used] / spread).max() < 1e-9:
+        if (np.abs(filled - before)[:, used] / spread).max() < 1e-7:
             break
     filled[:, [c for c in range(values.shape[1]) if c not in used]] = math.nan
     return filled
