@@ -52,6 +52,17 @@ SCORED_ROWS = T.StructType(
     ]
 )
 
+# Labels reported for logged predictions, days after them.
+LABEL_REPORTS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("PassengerId", T.LongType()),
+        T.StructField("scored_at", T.TimestampType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 # Typed passenger record parsed from a manifest file; Survived is null in
 # files without that column.
 MANIFEST_RECORD = T.StructType(
