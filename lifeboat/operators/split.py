@@ -19,11 +19,20 @@ TRAIN = "train"
 TEST = "test"
 
 
-def key_hash_bucket(key: Column, seed: int = presets.SPLIT_SEED) -> Column:
-    """First 8 hex digits of md5('<seed>:<key>') read as an unsigned integer, mod 100."""
+def key_hash(key: Column, seed: int = presets.SPLIT_SEED) -> Column:
+    """First 8 hex digits of md5('<seed>:<key>') read as an unsigned integer."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return h % F.lit(100)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def key_hash_bucket(key: Column, seed: int = presets.SPLIT_SEED) -> Column:
+    """The key's hash mod 100."""
+    return key_hash(key, seed) % F.lit(100)
+
+
+def key_hash_fold(key: Column, folds: int, seed: int = presets.SPLIT_SEED) -> Column:
+    """One of ``folds`` groups, from the part of the key's hash that the side doesn't use."""
+    return (F.floor(key_hash(key, seed) / F.lit(100)) % F.lit(folds)).cast("int")
 
 
 def key_hash_side(
