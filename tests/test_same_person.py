@@ -2,7 +2,7 @@
 
 import random
 
-from lifeboat.operators.same_person import same_people
+from lifeboat.operators.same_person import _looked_up, same_people
 
 SCHEMA = "PassengerId long, Name string, Ticket string, Age double, Fare double, person string"
 
@@ -51,3 +51,9 @@ def test_links_match_a_comparison_of_all_pairs(spark):
     found = same_people(spark.createDataFrame(rows, SCHEMA).repartition(5))
     assert sorted(map(tuple, found.collect())) == by_hand(rows)
     assert same_people(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_name_is_looked_up_in_few_places(spark):
+    # Made-up names. Five places in equally long names, four and three in those shorter by one and two.
+    names = spark.createDataFrame([(1, 7, "Braund, Mr. Owen", 16), (2, 8, "Heikkinen, Miss. Laina", 22)], "person long, booking long, name string, length int")
+    assert _looked_up(names).groupBy("person").count().filter("count > 12").isEmpty()
