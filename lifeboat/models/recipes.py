@@ -14,12 +14,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from lifeboat import presets
+from lifeboat.models.shared_fits import SharedLogistic, SharedPerceptron
 
 SEED = 42
 LABEL = "label"
@@ -82,7 +83,7 @@ class Recipe:
 
 
 def _logistic(r: Recipe):
-    return LogisticRegression(maxIter=r.max_iter)
+    return SharedLogistic(maxIter=r.max_iter)
 
 
 def _logistic_grid(est):
@@ -105,7 +106,7 @@ def _gbt_grid(est):
 
 
 def _mlp(r: Recipe):
-    return MultilayerPerceptronClassifier(maxIter=r.max_iter, seed=SEED)
+    return SharedPerceptron(maxIter=r.max_iter, seed=SEED)
 
 
 # Perceptron layouts: 7 inputs, four sigmoid hidden layers of equal width, 2 outputs.
