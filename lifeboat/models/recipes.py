@@ -14,13 +14,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from lifeboat import presets
-from lifeboat.models.shared_fits import SharedLogistic, SharedPerceptron
+from lifeboat.models.shared_fits import CountedTrees, SharedLogistic, SharedPerceptron
 
 SEED = 42
 LABEL = "label"
@@ -98,7 +97,7 @@ def _logistic_grid(est):
 
 
 def _gbt(r: Recipe):
-    return GBTClassifier(maxIter=r.max_iter, seed=SEED)
+    return CountedTrees(maxIter=r.max_iter, seed=SEED)
 
 
 def _gbt_grid(est):

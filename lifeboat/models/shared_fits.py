@@ -1,4 +1,7 @@
-"""Estimators that fit a whole grid of settings, but only once where settings give the same model."""
+"""Estimators that fit a whole grid of settings, but only once where settings give the same model.
+
+They count equal rows before the fit (see ``counted_rows``).
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,13 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from threading import Lock
 
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
+from lifeboat.models.counted_rows import COUNT, counted
+from lifeboat.models.perceptron import fitted_weights
+
 
 class _Fits:
     """``(index, model)`` of each point of a grid; several threads may ask for the next at a time."""
@@ -52,7 +59,23 @@ def _fitted(estimator, rows: DataFrame, points: Sequence[dict], settings: list[d
     return _Fits(model, len(points))
 
 
-class SharedLogistic(LogisticRegression):
+class _Counting:
+    """Fits on counted rows, which weigh as much as the rows that they stand for."""
+
+    def _counted(self, dataset: DataFrame) -> DataFrame:
+        return counted(dataset, self.getFeaturesCol(), self.getLabelCol())
+
+    def _fit(self, dataset: DataFrame):
+        model = super(_Counting, self.copy({self.weightCol: COUNT}))._fit(self._counted(dataset))
+        model.clear(model.weightCol)
+        return model
+
+
+class CountedTrees(_Counting, GBTClassifier):
+    """Boosted trees on counted rows."""
+
+
+class SharedLogistic(_Counting, LogisticRegression):
     """Without a penalty, neither its kind nor the scale that it is measured on has a part in the fit."""
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator:
@@ -60,15 +83,30 @@ class SharedLogistic(LogisticRegression):
         for each in settings:
             if each["regParam"] == 0:
                 del each["elasticNetParam"], each["standardization"]
-        return _fitted(self.copy(), dataset, paramMaps, settings, lambda last, this, model: last["tol"] == this["tol"])
+        return _fitted(self.copy(), self._counted(dataset), paramMaps, settings, lambda last, this, model: last["tol"] == this["tol"])
 
 
-class SharedPerceptron(MultilayerPerceptronClassifier):
+class SharedPerceptron(_Counting, MultilayerPerceptronClassifier):
     """The tolerance only decides when a fit ends. One that went on to the last iteration allowed
-    takes the same steps with any smaller tolerance."""
+    takes the same steps with any smaller tolerance.
+
+    Spark's own fit knows no weights. It gives the first weights and makes the model of the last ones.
+    """
+
+    def _fit(self, dataset: DataFrame):
+        rows = self._counted(dataset)
+        still = self.copy({self.maxIter: 0})
+        unfitted = MultilayerPerceptronClassifier._fit
+        start = self.getInitialWeights() if self.isSet(self.initialWeights) else unfitted(still, rows).weights
+        weights, steps = fitted_weights(
+            rows, self.getFeaturesCol(), self.getLabelCol(), self.getLayers(), start.toArray(), self.getMaxIter(), self.getTol()
+        )
+        model = self._copyValues(unfitted(still.setInitialWeights(Vectors.dense(weights)), rows))
+        model.steps = steps
+        return model
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator:
         def reuse(last: dict, this: dict, model) -> bool:
-            return last["tol"] == this["tol"] or model.summary().totalIterations >= this["maxIter"]
+            return last["tol"] == this["tol"] or model.steps >= this["maxIter"]
 
-        return _fitted(self.copy(), dataset, paramMaps, [_settings(self, point) for point in paramMaps], reuse)
+        return _fitted(self.copy(), self._counted(dataset), paramMaps, [_settings(self, point) for point in paramMaps], reuse)

@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,8 +170,11 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
         counts = side_counts(rows)
         train, test = fitting_rows(rows), holdout_rows(rows)
         base, grid = {}, []
-        for r in R.BASE_RECIPES:
-            model = fit_recipe(r, train, parallelism, always_tune=True)
+        # Fits are many short steps that leave most executors idle, so they run side by side.
+        fit = inheritable_thread_target(spark)(lambda r: fit_recipe(r, train, parallelism, always_tune=True))
+        with ThreadPool(len(R.BASE_RECIPES)) as pool:
+            models = pool.map(fit, R.BASE_RECIPES)
+        for r, model in zip(R.BASE_RECIPES, models):
             save_model(model, os.path.join(folder, r.name))
             base[r.name] = model
             grid += grid_rows(r, model)
