@@ -1,6 +1,8 @@
 """Weights of a perceptron with sigmoid hidden layers and softmax output, fitted to counted rows.
 
-Every step sums the loss and its gradient over all rows in Spark; only these sums reach the driver.
+Every step sums the loss and its gradient over all rows. Where there are many, each step is a Spark job of
+its own, and only the sums reach the driver. Up to ``HELD_ROWS`` are summed faster than such a job
+starts, so there a single task takes all steps.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from lifeboat.models.counted_rows import COUNT
 
 BLOCK_ROWS = 8192
+HELD_ROWS = 200_000  # some 15 MB
 REMEMBERED = 10  # steps from which the curvature is estimated
 COMPARED = 20  # values among which the loss must still fall
 TRIALS = 20  # lengths tried for one step
@@ -38,8 +41,8 @@ def _blocks(rows: DataFrame, features: str, label: str) -> RDD:
 
 
 def _block(held: list[tuple]) -> Block:
-    values = np.array(held, float)
-    return values[:, :-2], values[:, -2].astype(int), values[:, -1]
+    values = np.array(held, float).T.copy()
+    return values[:-2].T, values[-2].astype(int), values[-1]
 
 
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,22 +57,22 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[np.ndar
 def loss(weights: np.ndarray, sizes: Sequence[int], block: Block) -> np.ndarray:
     """The summed cross entropy of a block's rows, followed by its gradient."""
     features, label, count = block
-    layers, seen = list(_layers(weights, sizes)), [features]
+    layers, seen = list(_layers(weights, sizes)), [features.T]
     for matrix, bias in layers[:-1]:
-        seen.append(0.5 + 0.5 * np.tanh(0.5 * (seen[-1] @ matrix + bias)))
+        seen.append(0.5 + 0.5 * np.tanh(0.5 * (matrix.T @ seen[-1] + bias[:, None])))
     matrix, bias = layers[-1]
-    scores = seen[-1] @ matrix + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    logs = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores = matrix.T @ seen[-1] + bias[:, None]
+    scores -= scores.max(axis=0)
+    logs = scores - np.log(np.exp(scores).sum(axis=0))
     places = np.arange(len(label))
     error = np.exp(logs)
-    error[places, label] -= 1
-    error *= count[:, None]
+    error[label, places] -= 1
+    error *= count
     parts = []
     for (matrix, _), given in zip(reversed(layers), reversed(seen)):
-        parts += [error.sum(axis=0), (given.T @ error).ravel()]
-        error = (error @ matrix.T) * given * (1 - given)
-    return np.concatenate([[-(logs[places, label] * count).sum()], *reversed(parts)])
+        parts += [error.sum(axis=1), (given @ error.T).ravel()]
+        error = (matrix @ error) * given * (1 - given)
+    return np.concatenate([[-(logs[label, places] * count).sum()], *reversed(parts)])
 
 
 def _direction(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -124,7 +127,21 @@ def fitted_weights(
     rows: DataFrame, features: str, label: str, sizes: Sequence[int], start: np.ndarray, most: int, tol: float
 ) -> tuple[np.ndarray, int]:
     """The weights after at most ``most`` steps from ``start``, and the number of steps, for ``counted`` rows."""
-    blocks = _blocks(rows, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(rows, features, label)
+    if rows.count() <= HELD_ROWS:
+
+        def fit(held: Iterator[Block]) -> Iterator[tuple[np.ndarray, int]]:
+            own = list(held)
+            total = sum(float(block[2].sum()) for block in own)
+
+            def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+                found = reduce(np.add, [loss(weights, sizes, block) for block in own]) / total
+                return found[0], found[1:]
+
+            yield minimum(mean_loss, start, most, tol)
+
+        return blocks.coalesce(1).mapPartitions(fit).first()
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = blocks.map(lambda block: float(block[2].sum())).sum()
 
