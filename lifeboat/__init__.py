@@ -16,4 +16,4 @@ Sub-packages:
 * ``streaming``  Structured Streaming versions of ingest, scoring and metrics
 """
 
-__version__ = "0.2.1"
+__version__ = "0.2.2"

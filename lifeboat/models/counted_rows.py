@@ -16,13 +16,22 @@ COUNT = "__rows"
 TASK_ROWS = 50_000  # a fit takes hundreds of short steps, so fewer rows aren't worth a task of their own
 
 
-def counted(rows: DataFrame, features: str, label: str) -> DataFrame:
-    """The distinct ``features`` and ``label`` of ``rows`` in a fixed order, and how many rows have them.
+def counted(rows: DataFrame, features: str, label: str, *more: str) -> DataFrame:
+    """The distinct ``features``, ``label`` and ``more`` of ``rows`` in a fixed order, and how many rows have them.
 
     Rows that are counted already stay as they are.
     """
     if COUNT in rows.columns:
         return rows
-    groups = rows.groupBy(features, F.col(label).cast("double").alias(label)).agg(F.count(F.lit(1)).cast("double").alias(COUNT))
+    n = F.count(F.lit(1)).cast("double")
+    return _settled(rows.groupBy(features, F.col(label).cast("double").alias(label), *more).agg(n.alias(COUNT)), features, label)
+
+
+def recounted(rows: DataFrame, features: str, label: str) -> DataFrame:
+    """``counted`` rows without their further columns."""
+    return _settled(rows.groupBy(features, label).agg(F.sum(COUNT).alias(COUNT)), features, label)
+
+
+def _settled(groups: DataFrame, features: str, label: str) -> DataFrame:
     groups = checkpointed(groups.sortWithinPartitions(F.hash(features), label, COUNT))
     return groups.coalesce(groups.count() // TASK_ROWS + 1)

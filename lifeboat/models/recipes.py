@@ -16,10 +16,10 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder
 
 from lifeboat import presets
-from lifeboat.models.shared_fits import CountedTrees, SharedLogistic, SharedPerceptron
+from lifeboat.models.shared_fits import CountedSplit, CountedTrees, SharedLogistic, SharedPerceptron
 
 SEED = 42
 LABEL = "label"
@@ -65,9 +65,9 @@ class Recipe:
     def assembler(self) -> VectorAssembler:
         return VectorAssembler(inputCols=list(self.inputs), outputCol=self.features_col, handleInvalid="error")
 
-    def tuner(self, parallelism: int = 4, train_ratio: float = presets.TUNING_TRAIN_RATIO) -> TrainValidationSplit:
+    def tuner(self, parallelism: int = 4, train_ratio: float = presets.TUNING_TRAIN_RATIO) -> CountedSplit:
         est = self.estimator()
-        return TrainValidationSplit(
+        return CountedSplit(
             estimator=est,
             estimatorParamMaps=self.grid(est),
             evaluator=self.evaluator(),

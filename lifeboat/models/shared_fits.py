@@ -7,13 +7,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from multiprocessing.pool import ThreadPool
 from threading import Lock
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.tuning import TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lifeboat.models.counted_rows import COUNT, counted
+from lifeboat.models.counted_rows import COUNT, counted, recounted
 from lifeboat.models.perceptron import fitted_weights
 
 
@@ -110,3 +115,33 @@ class SharedPerceptron(_Counting, MultilayerPerceptronClassifier):
             return last["tol"] == this["tol"] or model.steps >= this["maxIter"]
 
         return _fitted(self.copy(), self._counted(dataset), paramMaps, [_settings(self, point) for point in paramMaps], reuse)
+
+
+class CountedSplit(TrainValidationSplit):
+    """Deals the rows into the same two parts, but counts equal ones while it does so.
+
+    All fits and all metrics then need one pass over the rows together.
+    """
+
+    def _fit(self, dataset: DataFrame) -> TrainValidationSplitModel:
+        estimator, points = self.getEstimator(), self.getEstimatorParamMaps()
+        columns = estimator.getFeaturesCol(), estimator.getLabelCol()
+        dealt = dataset.select(*columns, (F.rand(self.getSeed()) >= self.getTrainRatio()).alias("held_out"))
+        rows = counted(dealt, *columns, "held_out")
+        unseen, whole = rows.filter("held_out"), recounted(rows, *columns)
+        evaluator = self.getEvaluator().copy()
+        evaluator.setWeightCol(COUNT)
+        models = estimator.fitMultiple(rows.filter("NOT held_out"), points)
+        in_thread = inheritable_thread_target(dataset.sparkSession)
+
+        def measured(_: int) -> tuple[int, float]:
+            place, model = next(models)
+            return place, evaluator.evaluate(model.transform(unseen))
+
+        with ThreadPool(min(self.getParallelism(), len(points)) + 1) as pool:
+            # A single point is the best one, so its last fit needn't wait for the metric.
+            only = pool.apply_async(in_thread(estimator.fit), (whole, points[0])) if len(points) == 1 else None
+            metrics = [metric for _, metric in sorted(pool.map(in_thread(measured), range(len(points)), chunksize=1))]
+            pick = np.argmax if evaluator.isLargerBetter() else np.argmin
+            best = only.get() if only else estimator.fit(whole, points[pick(metrics)])
+        return self._copyValues(TrainValidationSplitModel(best, metrics))
