@@ -171,11 +171,14 @@ def train_stack(raw: DataFrame, folder: str, parallelism: int = DEFAULT_PARALLEL
         train, test = fitting_rows(rows), holdout_rows(rows)
         base, grid = {}, []
         # Fits are many short steps that leave most executors idle, so they run side by side.
-        fit = inheritable_thread_target(spark)(lambda r: fit_recipe(r, train, parallelism, always_tune=True))
+        def fit(r: R.Recipe) -> PipelineModel:
+            model = fit_recipe(r, train, parallelism, always_tune=True)
+            save_model(model, os.path.join(folder, r.name))
+            return model
+
         with ThreadPool(len(R.BASE_RECIPES)) as pool:
-            models = pool.map(fit, R.BASE_RECIPES)
+            models = pool.map(inheritable_thread_target(spark)(fit), R.BASE_RECIPES)
         for r, model in zip(R.BASE_RECIPES, models):
-            save_model(model, os.path.join(folder, r.name))
             base[r.name] = model
             grid += grid_rows(r, model)
         stack = fit_stack(base, train, parallelism)
