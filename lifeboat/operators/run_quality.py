@@ -19,6 +19,7 @@ from lifeboat.operators.split import TEST, TRAIN, key_hash_side
 
 SEGMENT_FEATURES = ["pclass", "sex", "embarkedClass", "isAlone", "title"]
 QUANTILES = 500  # steps of the distributions that are compared
+FITTED_POINTS = 250_000  # that a task of an isotonic regression holds and sorts
 
 
 def _known(probability: str = "probability") -> Column:
@@ -108,8 +109,9 @@ def calibrate_scores(scored: DataFrame, train: DataFrame) -> DataFrame:
     columns = ["run_id", "PassengerId", "probability"]
     result = wanted.limit(0).select(*columns, F.lit(0.0).alias("calibrated"))
     fit = IsotonicRegression(featuresCol="probability", labelCol="label", weightCol="weight", predictionCol="calibrated")
-    for (run_id,) in seen.select("run_id").distinct().collect():
-        model = fit.fit(seen.filter(F.col("run_id") == run_id))
+    for run_id, n in seen.groupBy("run_id").count().collect():
+        # The regression keeps the number of partitions, and a cached table may have few large ones.
+        model = fit.fit(seen.filter(F.col("run_id") == run_id).repartition(n // FITTED_POINTS + 1))
         result = result.union(model.transform(wanted.filter(F.col("run_id") == run_id)).select(*columns, "calibrated"))
     seen.unpersist()
     return result

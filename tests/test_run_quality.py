@@ -87,6 +87,16 @@ def test_calibration_is_the_best_rising_function(spark, root):
     assert found == pytest.approx(wanted, abs=1e-9)
 
 
+def test_no_task_of_a_calibration_sorts_a_whole_run(spark, monkeypatch):
+    sizes, fit = [], run_quality.IsotonicRegression.fit
+    monkeypatch.setattr(run_quality, "FITTED_POINTS", 50, raising=False)
+    monkeypatch.setattr(run_quality.IsotonicRegression, "fit", lambda self, rows: sizes.extend(rows.rdd.glom().map(len).collect()) or fit(self, rows))
+    people = spark.range(1000).select(F.col("id").alias("PassengerId"), (F.col("id") % 3 % 2).cast("int").alias("Survived"))
+    scored = people.select(F.lit("a").alias("run_id"), "PassengerId", (F.col("PassengerId") / 1000).alias("probability"))
+    assert run_quality.calibrate_scores(scored.coalesce(1), people).count() > 0
+    assert sum(sizes) > 600 and max(sizes) <= 100
+
+
 def test_shift_is_close_to_the_exact_distance(spark, root):
     values = defaultdict(set)
     for run_id, key, probability in table(spark, root, "scored_rows").select("run_id", "PassengerId", "probability").collect():
