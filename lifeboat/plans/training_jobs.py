@@ -240,9 +240,13 @@ def stacked_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _holdout_accuracy(spark: SparkSession, run: StackRun, name: str) -> float:
-    report = spark.read.parquet(run.path("report")).filter(F.col("recipe") == name).first()
-    return report["accuracy"]
+def _fit_and_accuracy(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """The estimator model of recipe ``name`` fitted on the train side, and its hold-out accuracy.
+
+    Only this recipe is trained; the stack's other models have no part in it.
+    """
+    path = trained_model_path(spark, tables_dir, name)
+    return best_params(load_model(path)), spark.read.parquet(f"{path}-report").first()["accuracy"]
 
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,15 +261,14 @@ def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gbt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape of the fitted boosted-tree model and its hold-out accuracy."""
-    run = stack_for(spark, tables_dir)
-    gbt = best_params(run.base["GBT"])
+    gbt, accuracy = _fit_and_accuracy(spark, tables_dir, "GBT")
     row = (
         "GBT",
         int(gbt.getNumTrees),
         int(gbt.getOrDefault("maxDepth")),
         int(gbt.getOrDefault("maxBins")),
         int(gbt.numFeatures),
-        _holdout_accuracy(spark, run, "GBT"),
+        accuracy,
     )
     return spark.createDataFrame(
         [row], "recipe string, num_trees int, max_depth int, max_bins int, n_features int, holdout_accuracy double"
@@ -274,10 +277,9 @@ def gbt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen perceptron layout and tolerance, and its hold-out accuracy."""
-    run = stack_for(spark, tables_dir)
-    mlp = best_params(run.base["MLP"])
+    mlp, accuracy = _fit_and_accuracy(spark, tables_dir, "MLP")
     layers = "[" + ",".join(str(int(x)) for x in mlp.getLayers()) + "]"
-    row = ("MLP", layers, float(mlp.getTol()), int(mlp.getMaxIter()), _holdout_accuracy(spark, run, "MLP"))
+    row = ("MLP", layers, float(mlp.getTol()), int(mlp.getMaxIter()), accuracy)
     return spark.createDataFrame(
         [row], "recipe string, layers string, tol double, max_iter int, holdout_accuracy double"
     )
