@@ -251,8 +251,7 @@ def _fit_and_accuracy(spark: SparkSession, tables_dir: str, name: str) -> tuple:
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the Logistic recipe fitted on the train side."""
-    run = stack_for(spark, tables_dir)
-    lr = best_params(run.base["Logistic"])
+    lr, _ = _fit_and_accuracy(spark, tables_dir, "Logistic")
     terms = [("intercept", float(lr.intercept))] + [
         (name, float(v)) for name, v in zip(R.LOGISTIC.inputs, lr.coefficients.toArray())
     ]

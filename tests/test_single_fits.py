@@ -40,3 +40,9 @@ def test_trees_are_fitted_alone(spark, passengers, trained):
     row = training_jobs.gbt_fit(spark, passengers).first()
     assert trained == ["GBT"]
     assert row[:5] == ("GBT", 5, 3, 10, 7) and row.holdout_accuracy > 0.7
+
+
+def test_the_logistic_model_is_fitted_alone(spark, passengers, trained):
+    terms = {row.term: row.estimate for row in training_jobs.logistic_fit(spark, passengers).collect()}
+    assert trained == ["Logistic"]
+    assert list(terms) == ["intercept", "pclass", "sex", "age", "embarkedClass"] and terms["sex"] > 0
